@@ -1,0 +1,14 @@
+"""Silver and daily totals agree with their reference SQL."""
+
+from trendhouse.plans import gold, silver
+from trendhouse.plans.sql import statement
+
+from tests.compare import assert_same
+
+
+def test_silver_rows_match_sql(spark, medium_dir):
+    assert_same(silver.silver_rows(spark, medium_dir), medium_dir, statement("build_silver"))
+
+
+def test_daily_trending_matches_sql(spark, medium_dir):
+    assert_same(gold.daily_trending(spark, medium_dir), medium_dir, statement("daily_trending"))
