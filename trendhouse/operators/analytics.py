@@ -17,25 +17,19 @@ from trendhouse.functions import columns as C
 
 UNKNOWN_CATEGORY = "Unknown"
 
-# A lookup with at most this many rows is broadcast to every task; a larger
-# one goes through a shuffle join (with AQE skew splitting).
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only after counting the rows against a bound."""
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def enrich(stats: DataFrame, lookup: DataFrame | None, default: str = UNKNOWN_CATEGORY,
-           broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def enrich(stats: DataFrame, lookup: DataFrame | None, default: str = UNKNOWN_CATEGORY) -> DataFrame:
     """Left-join the global category lookup on `category_id` (region is not a
-    key) and default the name; the row count never changes."""
+    key) and default the name; the row count never changes.
+
+    No broadcast hint: the planner broadcasts the lookup only while its
+    estimated size is under `spark.sql.autoBroadcastJoinThreshold`, and AQE
+    re-checks the real size at run time; a larger lookup falls back to a
+    shuffle join with skew splitting. The lookup holds one row per category
+    id, so in practice it is tiny.
+    """
     if lookup is None:
         return stats.withColumn("category_name", F.lit(default))
     lk = lookup.select("category_id", "category_name")
-    lk = bounded_broadcast(lk, broadcast_max_rows)
     joined = stats.join(lk, "category_id", "left")
     ordered = [c for c in stats.columns] + ["category_name"]
     return joined.select(*ordered).withColumn("category_name", F.coalesce("category_name", F.lit(default)))

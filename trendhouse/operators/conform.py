@@ -7,6 +7,7 @@ poll instant that orders snapshots of one day.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -47,7 +48,8 @@ def explode_items(df: DataFrame, *keep: str) -> DataFrame:
 
 
 def conform_api(df: DataFrame, keep_media: bool = False, as_of: datetime | None = None,
-                extra: dict[str, Column] | None = None) -> DataFrame:
+                extra: dict[str, Column] | None = None,
+                item_extra: dict[str, Callable[[Column], Column]] | None = None) -> DataFrame:
     """Explode API envelopes into conformed observation rows.
 
     Default mapping: tags and thumbnail NULL, dislikes 0, flags false and
@@ -89,6 +91,7 @@ def conform_api(df: DataFrame, keep_media: bool = False, as_of: datetime | None
         trending.alias("trending_date"),
         C.parse_utc("_ingestion_ts").alias("snapshot_at"),
         *[F.col(n) for n in extra],
+        *[fn(it).alias(n) for n, fn in (item_extra or {}).items()],
     )
 
 

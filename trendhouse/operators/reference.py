@@ -39,8 +39,12 @@ def parse_documents(files: DataFrame) -> DataFrame:
     `region` and `file_date` (from the path).
     """
     doc = F.try_parse_json(F.col("content"))
-    df = files.select("file_path", doc.alias("doc"))
-    items_v = F.variant_get(F.col("doc"), "$.items")
+    # Documents are few but each is parsed whole: spread them over all task
+    # slots instead of one task per input file.
+    spark = files.sparkSession
+    slots = max(spark.sparkContext.defaultParallelism, 1)
+    df = files.repartition(slots).select("file_path", doc.alias("doc"))
+    items_v = F.variant_get(F.col("doc"), "$.items", "variant")
     is_array = F.schema_of_variant(items_v).startswith("ARRAY")
     arr = F.try_variant_get(F.col("doc"), "$.items", "array<variant>")
     state = (F.when(F.col("doc").isNull(), F.lit(None).cast("string"))
@@ -143,7 +147,7 @@ def leaf_columns(rows: DataFrame) -> list[tuple[str, str, T.DataType]]:
 
 def _leaf_value(v: Column, path: str, dtype: T.DataType) -> Column:
     if isinstance(dtype, (T.ArrayType, T.MapType, T.VariantType)):
-        return F.to_json(F.variant_get(v, path))
+        return F.to_json(F.variant_get(v, path, "variant"))
     return F.try_variant_get(v, path, dtype.simpleString())
 
 
@@ -224,7 +228,7 @@ def schema_drift(parsed: DataFrame) -> DataFrame:
         return parsed.sparkSession.createDataFrame(
             [], "column_name string, files_with int, files_without int, first_date date, last_date date")
     per_file = rows.groupBy("file_path", "file_date").agg(
-        *[F.max(F.variant_get(F.col("v"), p).isNotNull()).alias(f"h{i}") for i, (_, p, _) in enumerate(leaves)])
+        *[F.max(F.variant_get(F.col("v"), p, "variant").isNotNull()).alias(f"h{i}") for i, (_, p, _) in enumerate(leaves)])
     stacked = per_file.select(
         "file_path", "file_date",
         F.inline(F.array(*[F.struct(F.lit(n).alias("column_name"), F.col(f"h{i}").alias("has"))

@@ -43,12 +43,16 @@ def reference_rows(spark: SparkSession, root: str, now: datetime | None = None)
 
 
 def lookup_from_files(files: DataFrame, now: datetime | None = None) -> DataFrame:
-    return R.category_lookup(reference_frame(files, now))
+    """Global id -> name lookup straight from the documents: only the fixed
+    leaves are flattened, so no schema discovery pass is needed."""
+    parsed = R.parse_documents(files)
+    flat = R.flatten_reference(parsed, list(R.FIXED_LEAVES))
+    return R.category_lookup(R.reference_rows(flat, parsed, resolve_now(now)))
 
 
 def category_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Global category id -> name lookup from the raw category files."""
-    return R.category_lookup(reference_rows(spark, root))
+    return lookup_from_files(tables.category_files(spark, root))
 
 
 def write_reference(rows: DataFrame, run: RunFolder, table: str | None = REFERENCE_TABLE,
@@ -83,3 +87,54 @@ def build_reference(spark: SparkSession, root: str, now: datetime | None = None,
     fixed = ["kind", "etag", "id", "snippet_channelId", "snippet_title", "snippet_assignable",
              "_ingestion_timestamp", "_source_file", "region"]
     return out.select(*fixed, *[c for c in out.columns if c not in fixed])
+
+
+def validate_reference(spark: SparkSession, root: str) -> DataFrame:
+    """Per category file: valid JSON, state of `items`, missing ids/titles."""
+    return R.validate_reference(parsed_documents(spark, root))
+
+
+def flatten_reference(spark: SparkSession, root: str) -> DataFrame:
+    """Every loadable file flattened to one row per item (last of repeated ids)."""
+    return R.flatten_reference(parsed_documents(spark, root))
+
+
+def load_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Outcome of loading each category file and the run's overall status."""
+    return R.load_manifest(parsed_documents(spark, root))
+
+
+def reference_latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """The file that defines each region's reference rows."""
+    return R.latest_files(parsed_documents(spark, root))
+
+
+def reference_schema_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Leaf columns that only some loadable files have."""
+    return R.schema_drift(parsed_documents(spark, root))
+
+
+def category_title_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Ids with several titles and titles shared by several ids."""
+    return R.title_conflicts(flatten_reference(spark, root))
+
+
+def landed_paths(spark: SparkSession, root: str) -> DataFrame:
+    """File paths of both raw folders (statistics and category documents)."""
+    return (tables.api_responses(spark, root).select("file_path")
+            .unionByName(tables.category_files(spark, root).select("file_path")))
+
+
+def region_from_path(spark: SparkSession, root: str) -> DataFrame:
+    """Region, date and hour partition values parsed from landed paths."""
+    from trendhouse.functions import columns as C
+    return landed_paths(spark, root).select(
+        "file_path", C.region_from_path("file_path").alias("region"),
+        C.date_from_path("file_path").alias("date"), C.hour_from_path("file_path").alias("hour"))
+
+
+def decode_object_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Each landed path as a notification would encode it, and decoded back."""
+    from trendhouse.functions import columns as C
+    enc = landed_paths(spark, root).select("file_path", C.encode_object_key("file_path").alias("encoded"))
+    return enc.withColumn("decoded", C.decode_object_key("encoded"))

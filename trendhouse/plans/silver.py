@@ -22,7 +22,7 @@ from trendhouse import schemas
 from trendhouse.operators import conform as K
 from trendhouse.operators.dedup import best_row_per_key, dedup_by_priority
 from trendhouse.operators.quality import profile_counts
-from trendhouse.runtime import DEFAULT_JOB_NAME, RunFolder, new_run_folder, resolve_now
+from trendhouse.runtime import DEFAULT_JOB_NAME, LEGACY_JOB_NAME_DEFAULT, RunFolder, new_run_folder, resolve_now
 from trendhouse.sources import catalog, tables
 
 log = logging.getLogger(__name__)
@@ -143,7 +143,7 @@ def build_silver(spark: SparkSession, root: str, now: datetime | None = None,
 # ---------------------------------------------------------------- legacy build
 
 LEGACY_REGIONS = ("ca", "gb", "us", "in")
-LEGACY_JOB_NAME = "bronze_to_silver_statistics_legacy"
+LEGACY_JOB_NAME = LEGACY_JOB_NAME_DEFAULT
 
 
 def lenient_csv_rows(csv_raw: DataFrame, now: datetime | None = None, job_name: str = LEGACY_JOB_NAME,

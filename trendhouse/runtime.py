@@ -22,6 +22,7 @@ from pyspark.sql import SparkSession
 DEFAULT_NOW = datetime(2024, 4, 1, 0, 0, 0, tzinfo=timezone.utc)
 
 DEFAULT_JOB_NAME = "bronze_to_silver_statistics"
+LEGACY_JOB_NAME_DEFAULT = "bronze_to_silver_statistics_legacy"
 
 
 def resolve_now(now: datetime | None) -> datetime:
@@ -45,6 +46,7 @@ def get_session(master: str | None = None, app_name: str = "trendhouse",
         builder = builder.master(master)
     builder = (builder
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
