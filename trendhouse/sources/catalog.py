@@ -17,12 +17,17 @@ log = logging.getLogger(__name__)
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str] = ("region",),
-                      mode: str = "errorifexists") -> None:
+                      mode: str = "errorifexists", rebalance: bool = True) -> None:
     """Write Snappy Parquet partitioned by `partition_by`.
 
-    With ``mode="overwrite"`` the session's dynamic partition overwrite
-    replaces only the partitions present in `df`.
+    The REBALANCE hint on the partition columns lets AQE cluster rows by
+    output folder, splitting large folders into advisory-size files and
+    merging small ones, instead of every task writing a file into every
+    folder. With ``mode="overwrite"`` the session's dynamic partition
+    overwrite replaces only the partitions present in `df`.
     """
+    if rebalance and partition_by:
+        df = df.hint("rebalance", *partition_by)
     (df.write.mode(mode)
        .option("compression", "snappy")
        .partitionBy(*partition_by)
