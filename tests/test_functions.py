@@ -8,32 +8,35 @@ from trendhouse.functions import columns as C
 
 
 def one(spark, expr, value, schema="v string"):
-    return spark.createDataFrame([(value,)], schema).select(expr(F.col("v")).alias("r")).first()["r"]
+    return many(spark, expr, [value], schema)[0]
+
+
+def many(spark, expr, values, schema="v string"):
+    """Evaluate `expr` over several values in one query, in input order."""
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, " + schema)
+    return [r["r"] for r in df.select("i", expr(F.col("v")).alias("r")).orderBy("i").collect()]
+
+
+def check(spark, expr, cases):
+    got = many(spark, expr, list(cases))
+    assert dict(zip(cases, got)) == cases
 
 
 def test_lenient_long(spark):
-    cases = {"12": 12, " 12 ": 12, "+7": 7, "-1": -1, "12.5": None, "N/A": None, "": None, None: None,
-             "99999999999": 99999999999, "99999999999999999999": None, "1e3": None}
-    for text, want in cases.items():
-        assert one(spark, C.lenient_long, text) == want, text
+    check(spark, C.lenient_long, {"12": 12, " 12 ": 12, "+7": 7, "-1": -1, "12.5": None, "N/A": None, "": None,
+                                  None: None, "99999999999": 99999999999, "99999999999999999999": None, "1e3": None})
 
 
 def test_lenient_bool(spark):
-    for text, want in {"True": True, " false ": False, "YES": True, "n": False, "1": True, "0": False,
-                       "maybe": None, None: None}.items():
-        assert one(spark, C.lenient_bool, text) == want, text
+    check(spark, C.lenient_bool, {"True": True, " false ": False, "YES": True, "n": False, "1": True, "0": False,
+                                  "maybe": None, None: None})
 
 
 def test_compact_and_mixed_dates(spark):
-    assert one(spark, C.parse_compact_date, "17.14.11") == date(2017, 11, 14)
-    assert one(spark, C.parse_compact_date, "23.31.02") is None
-    assert one(spark, C.parse_compact_date, "17.1.2") is None
-    assert one(spark, C.parse_compact_date, " 17.14.11") is None
-    assert one(spark, C.parse_compact_date, "99.01.01") == date(2099, 1, 1)
-    assert one(spark, C.parse_mixed_date, "2024-01-05") == date(2024, 1, 5)
-    assert one(spark, C.parse_mixed_date, "17.14.11") == date(2017, 11, 14)
-    assert one(spark, C.parse_mixed_date, "2024-02-30") is None
-    assert one(spark, C.parse_mixed_date, "junk") is None
+    check(spark, C.parse_compact_date, {"17.14.11": date(2017, 11, 14), "23.31.02": None, "17.1.2": None,
+                                        " 17.14.11": None, "99.01.01": date(2099, 1, 1)})
+    check(spark, C.parse_mixed_date, {"2024-01-05": date(2024, 1, 5), "17.14.11": date(2017, 11, 14),
+                                      "2024-02-30": None, "junk": None})
 
 
 def test_rates_round_half_away_and_zero_views(spark):
