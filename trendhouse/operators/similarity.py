@@ -29,10 +29,14 @@ def jaccard(a: Column, b: Column) -> Column:
     return F.when(union > 0, inter / union)
 
 
+def _seeded_hash(seed: int):
+    return lambda w: F.xxhash64(F.lit(seed), w)
+
+
 def minhash_bands(words: Column, bands: int, rows_per_band: int) -> Column:
-    """Array of (band, bucket) structs of a word set."""
-    sig = [F.array_min(F.transform(words, lambda w, i=i: F.xxhash64(F.lit(i), w)))
-           for i in range(bands * rows_per_band)]
+    """Array of (band, bucket) structs of a word set: each band hashes
+    `rows_per_band` minimum values of differently seeded word hashes."""
+    sig = [F.array_min(F.transform(words, _seeded_hash(i))) for i in range(bands * rows_per_band)]
     return F.array(*[
         F.struct(F.lit(b).alias("band"),
                  F.xxhash64(*sig[b * rows_per_band:(b + 1) * rows_per_band]).alias("bucket"))
