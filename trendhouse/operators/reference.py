@@ -193,6 +193,23 @@ def reference_rows(flat: DataFrame, parsed: DataFrame, now: datetime) -> DataFra
                        "_source_file", "region", *extra)
 
 
+def lookup_from_documents(parsed: DataFrame) -> DataFrame:
+    """The global id -> name lookup in one pass over the documents: each
+    region keeps its newest loadable file together with that file's
+    (position, id, title) triples, so no second scan or join is needed."""
+    arr = F.col("items_arr")
+    triples = F.when(F.col("items_state") == "ok", F.transform(arr, lambda x, i: F.struct(
+        i.alias("position"), _item_string(x, "$.id").alias("id"),
+        _item_string(x, "$.snippet.title").alias("snippet_title"))))
+    loadable = parsed.where(F.col("loadable")).select("region", "file_date", "file_path", triples.alias("items"))
+    best = loadable.groupBy("region").agg(F.max(F.struct(
+        F.col("file_date").isNotNull().alias("dated"), "file_date", "file_path", "items")).alias("w"))
+    items = best.select(F.col("w.file_path").alias("_source_file"), F.explode("w.items").alias("it")).select(
+        "_source_file", "it.position", "it.id", "it.snippet_title")
+    last = best_row_per_key(items.where(F.col("id").isNotNull()), ["_source_file", "id"], ["position"])
+    return category_lookup(last)
+
+
 def category_lookup(reference: DataFrame) -> DataFrame:
     """Global id -> name lookup: one row per integer id across all regions,
     the least title by code point (NULL titles ignored)."""

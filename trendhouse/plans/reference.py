@@ -43,11 +43,9 @@ def reference_rows(spark: SparkSession, root: str, now: datetime | None = None)
 
 
 def lookup_from_files(files: DataFrame, now: datetime | None = None) -> DataFrame:
-    """Global id -> name lookup straight from the documents: only the fixed
-    leaves are flattened, so no schema discovery pass is needed."""
-    parsed = R.parse_documents(files)
-    flat = R.flatten_reference(parsed, list(R.FIXED_LEAVES))
-    return R.category_lookup(R.reference_rows(flat, parsed, resolve_now(now)))
+    """Global id -> name lookup straight from the documents, in one pass:
+    no schema discovery and no second scan (`now` does not affect it)."""
+    return R.lookup_from_documents(R.parse_documents(files))
 
 
 def category_lookup(spark: SparkSession, root: str) -> DataFrame:
