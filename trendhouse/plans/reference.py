@@ -31,15 +31,18 @@ def parsed_documents(spark: SparkSession, root: str) -> DataFrame:
     return R.parse_documents(tables.category_files(spark, root))
 
 
-def reference_frame(files: DataFrame, now: datetime | None = None) -> DataFrame:
-    """The reference rows (lazy): newest loadable file per region, flattened."""
+def reference_frame(files: DataFrame, now: datetime | None = None, all_leaves: bool = True) -> DataFrame:
+    """The reference rows (lazy): newest loadable file per region, flattened.
+
+    With `all_leaves` every leaf found in any loadable document becomes a
+    column (one small discovery pass); otherwise only the fixed columns."""
     parsed = R.parse_documents(files)
-    flat = R.flatten_reference(parsed)
+    flat = R.flatten_reference(parsed, None if all_leaves else list(R.FIXED_LEAVES))
     return R.reference_rows(flat, parsed, resolve_now(now))
 
 
-def reference_rows(spark: SparkSession, root: str, now: datetime | None = None) -> DataFrame:
-    return reference_frame(tables.category_files(spark, root), now)
+def reference_rows(spark: SparkSession, root: str, now: datetime | None = None, all_leaves: bool = True) -> DataFrame:
+    return reference_frame(tables.category_files(spark, root), now, all_leaves)
 
 
 def lookup_from_files(files: DataFrame, now: datetime | None = None) -> DataFrame:
