@@ -2,11 +2,12 @@
 
 Silver is kept by day in this mode, partitioned by (region, trending_date).
 Every conformed row, with its source priority and snapshot time, is also
-appended to a staging table with the same partitioning. An upsert appends
-the new rows to staging and rebuilds only the (region, day) partitions they
-touch from all staged rows of those partitions; the semi-join with the
-small set of touched keys lets dynamic partition pruning skip every other
-partition of staging. Dynamic partition overwrite then replaces exactly
+appended to a staging table partitioned by trending_date (region is a
+column there, so a day is one folder however many regions report). An
+upsert appends the new rows to staging and rebuilds only the (region, day)
+partitions they touch from all staged rows of those partitions; the
+semi-join with the small set of touched keys lets dynamic partition pruning
+skip every other day of staging. Dynamic partition overwrite then replaces exactly
 those partitions of Silver. Because the best row per key does not depend on
 arrival order, the result equals a full rebuild, and late data is never
 dropped.
@@ -37,6 +38,7 @@ log = logging.getLogger(__name__)
 
 DAY_PARTITIONS = ("region", "trending_date")
 PARTITION_KEY = list(DAY_PARTITIONS)
+STAGING_PARTITIONS = ("trending_date",)
 
 # Defaults used when a caller does not name the split or the backfill range.
 DEFAULT_CUTOFF = date(2024, 2, 1)
@@ -70,7 +72,7 @@ def require_dates(batch: DataFrame) -> None:
 
 def stage(batch: DataFrame, store: DailySilver) -> DataFrame:
     """Append a prepared batch to staging; returns its (region, day) keys."""
-    catalog.write_partitioned(batch, store.staging, DAY_PARTITIONS, mode="append")
+    catalog.write_partitioned(batch, store.staging, STAGING_PARTITIONS, mode="append")
     return batch.select(*PARTITION_KEY).distinct()
 
 
