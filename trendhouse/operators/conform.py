@@ -58,15 +58,29 @@ def conform_api(df: DataFrame, keep_media: bool = False, as_of: datetime | None
     thumbnail is kept; with `as_of` every row is dated that day.
     """
     extra = extra or {}
+    if keep_media or item_extra:
+        items = F.col("items")
+    else:
+        # Zip only the fields this mapping reads, so the scan prunes the
+        # rest of each item (tags, thumbnails) instead of reading it whole.
+        fields = {
+            "id": "items.id", "title": "items.snippet.title", "channelTitle": "items.snippet.channelTitle",
+            "categoryId": "items.snippet.categoryId", "publishedAt": "items.snippet.publishedAt",
+            "description": "items.snippet.description", "viewCount": "items.statistics.viewCount",
+            "likeCount": "items.statistics.likeCount", "commentCount": "items.statistics.commentCount",
+        }
+        items = F.arrays_zip(*[F.col(p).alias(n) for n, p in fields.items()])
     base = df.select(
         "region", "date",
         F.col("_pipeline_metadata.ingestion_timestamp").alias("_ingestion_ts"),
         *[e.alias(n) for n, e in extra.items()],
-        F.explode("items").alias("item"),
+        F.explode(items).alias("item"),
     )
     it = F.col("item")
-    sn = it["snippet"]
-    st = it["statistics"]
+    if keep_media or item_extra:
+        sn, st = it["snippet"], it["statistics"]
+    else:
+        sn = st = it
     false = F.lit(False)
     tags = C.join_tags(sn["tags"]) if keep_media else F.lit(None).cast("string")
     thumb = sn["thumbnails"]["default"]["url"] if keep_media else F.lit(None).cast("string")
