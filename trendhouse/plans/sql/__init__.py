@@ -3,7 +3,8 @@
 Each `.sql` file is named for what it computes. Files whose first line is
 ``-- uses: a, b`` are a final SELECT over the common table expressions
 defined by the fragment files `a.sql`, `b.sql` (each a comma-separated list
-of ``name AS (...)`` definitions). `statement(name)` assembles the full
+of ``name AS (...)`` definitions); such a file may itself start with more
+definitions before its SELECT. `statement(name)` assembles the full
 statement, which runs over the raw tables registered as views under their
 own names.
 """
@@ -42,7 +43,10 @@ def statement(name: str) -> str:
         return body
     ctes = ",\n".join("\n".join(l for l in _read(d).splitlines() if not l.startswith("-- uses:")).strip().rstrip(",")
                       for d in deps)
-    return f"WITH {ctes}\n{body}"
+    if body.lstrip().upper().startswith("SELECT"):
+        return f"WITH {ctes}\n{body}"
+    # the body adds its own definitions before its final SELECT
+    return f"WITH {ctes},\n{body}"
 
 
 def available() -> list[str]:
