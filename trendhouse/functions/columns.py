@@ -82,8 +82,9 @@ def run_date(now: datetime) -> Column:
 
 
 def timestamp_literal(ts: datetime) -> Column:
-    """A TIMESTAMP literal for an aware datetime (session time zone is UTC)."""
-    return F.lit(ts.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp")
+    """A TIMESTAMP literal for an aware datetime; the instant does not depend
+    on the session time zone."""
+    return F.lit(ts).cast("timestamp")
 
 
 def join_tags(c: Column | str) -> Column:

@@ -17,13 +17,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trendhouse.runtime import prepare_session
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one raw table (Parquet) from `root`."""
+    """Read one raw table (Parquet) from `root`.
+
+    The jobs read zone-less timestamps as UTC and print UTC dates, so the
+    session time zone is pinned to UTC here."""
+    prepare_session(spark)
     return spark.read.parquet(table_path(root, name))
 
 
