@@ -23,7 +23,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -199,7 +198,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
                     pa.array(parts[order].view(np.int64)))
                 candidate = np.zeros(end - first, dtype=bool)
                 candidate[owners] = True
-                text = pc.if_else(pa.array(candidate), batch["text"].slice(first, end - first), None)
+                text = batch["text"].slice(first, end - first).take(pa.array(np.arange(end - first), mask=~candidate))
                 yield pa.RecordBatch.from_arrays(
                     [batch["id"].slice(first, end - first), pa.array(sizes.astype(np.int64)),
                      pa.array(sets.view(np.int64)), lists, text], ["id", "n_shingles", "set", "parts", "text"])
