@@ -8,6 +8,8 @@ them. A document left with too few of its words is rejected.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,36 +24,38 @@ MAX_TEXTS_PER_LINE = 30
 MIN_LEFT_PERCENT = 50
 
 
-def _total(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0).cast("long"), lambda total, x: total + x)
-
-
-def with_text_measures(rows: DataFrame) -> DataFrame:
-    """Add n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words of column `text`."""
-    rows = (rows.withColumn("words", F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))
-            .withColumn("lines", F.filter(F.split("text", "\n", -1), lambda line: line.rlike(WORD)))
-            .withColumn("n_words", F.size("words").cast("long")))
-    # Hashes of all windows; only texts in which one occurs twice need more work.
-    starts = F.sequence(F.lit(1), F.size("words") - (REPEAT_WINDOW - 1))
-    rows = rows.withColumn("windows", F.when(
-        F.col("n_words") >= REPEAT_WINDOW,
-        F.transform(starts, lambda i: F.xxhash64(F.slice("words", i, REPEAT_WINDOW))))
-        .otherwise(F.array().cast("array<long>")))
-    rows = rows.withColumn("placed", F.when(
-        F.size(F.array_distinct("windows")) < F.size("windows"),
-        F.array_sort(F.transform("windows", lambda h, i: F.struct(h.alias("hash"), i.alias("at")))))
-        .otherwise(F.array().cast("array<struct<hash:long,at:int>>")))
-    rows = rows.withColumn("repeats", F.array_sort(F.transform(
-        F.filter("placed", lambda x, i: (x["hash"] == F.get("placed", i + 1)["hash"])
-                 | ((i > 0) & (x["hash"] == F.get("placed", F.greatest(i - 1, F.lit(0)))["hash"]))),
-        lambda x: x["at"])))
-    covered = F.transform("repeats", lambda at, i: F.least(
-        F.coalesce(F.get("repeats", i + 1) - at, F.lit(REPEAT_WINDOW)), F.lit(REPEAT_WINDOW)))
-    return (rows.withColumn("n_repeat_words", _total(covered))
-            .withColumn("word_chars", F.length(F.array_join("words", "")).cast("long"))
-            .withColumn("n_symbols", F.regexp_count("text", F.lit(SYMBOLS)).cast("long"))
-            .withColumn("n_dup_lines", (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"))
-            .drop("words", "lines", "windows", "placed", "repeats"))
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute `value` once and use it in an expression, wherever the optimizer moves that."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _repeated_words(words: Column) -> Column:
+    """Words inside windows of REPEAT_WINDOW words that occur twice or more."""
+    def spread(placed: Column) -> Column:
+        twice = F.filter(placed, lambda x, i: (x["hash"] == F.get(placed, i + 1)["hash"])
+                         | ((i > 0) & (x["hash"] == F.get(placed, F.greatest(i - 1, F.lit(0)))["hash"])))
+        return _let(F.array_sort(F.transform(twice, lambda x: x["at"])), lambda starts: F.aggregate(
+            F.transform(starts, lambda at, i: F.least(F.coalesce(F.get(starts, i + 1) - at, F.lit(REPEAT_WINDOW)), F.lit(REPEAT_WINDOW))),
+            F.lit(0).cast("long"), lambda total, n: total + n))
+
+    def count(windows: Column) -> Column:
+        placed = F.array_sort(F.transform(windows, lambda h, i: F.struct(h.alias("hash"), i.alias("at"))))
+        return F.when(F.size(F.array_distinct(windows)) < F.size(windows), _let(placed, spread)).otherwise(F.lit(0).cast("long"))
+
+    starts = F.sequence(F.lit(1), F.size(words) - (REPEAT_WINDOW - 1))
+    hashes = F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, REPEAT_WINDOW)))
+    return F.when(F.size(words) >= REPEAT_WINDOW, _let(hashes, count)).otherwise(F.lit(0).cast("long"))
+
+
+def text_measures(text: Column) -> Column:
+    """A struct of n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words."""
+    lines = F.filter(F.split(text, "\n", -1), lambda line: line.rlike(WORD))
+    return _let(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), lambda words: F.struct(
+        F.size(words).cast("long").alias("n_words"),
+        F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
+        F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
+        _let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))).cast("long").alias("n_dup_lines"),
+        _repeated_words(words).alias("n_repeat_words")))
 
 
 def _normalised(line: Column) -> Column:
@@ -89,7 +93,8 @@ def apply_quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     texts = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.col(host_col).alias("host"),
                         F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    judged = (with_text_measures(texts.drop("host"))
+    judged = (texts.select("row", "id", "text", text_measures(F.col("text")).alias("measures"))
+              .select("row", "id", "text", "measures.*")
               .join(boilerplate_lines(texts.drop("row"), max_texts), "id", "left"))
     left = F.col("n_words") - F.coalesce(F.col("n_line_words"), F.lit(0))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
