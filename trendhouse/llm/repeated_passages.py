@@ -20,6 +20,7 @@ from itertools import compress
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from trendhouse.llm import repeat_sketch
@@ -77,10 +78,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     # Hash and check together identify a word sequence by 96 bits.
     windows = with_id.mapInArrow(candidates, f"hash long, check int, id {id_type}, start int")
-    first_holder = (windows.groupBy("hash", "check")
-                    .agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
-                    .where("first_id < last_id").drop("last_id"))
-    repeated = (windows.join(first_holder, ["hash", "check"]).where("id > first_id")
+    first_id = F.min("id").over(W.partitionBy("hash", "check"))
+    repeated = (windows.withColumn("first_id", first_id).where("id > first_id")
                 .groupBy("id").agg(F.collect_set("start").alias("starts")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
