@@ -4,8 +4,9 @@ Two documents link when the Jaccard similarity of their sets of distinct
 n-word shingles reaches a threshold. The join is exact and runs in four steps:
 
 1. Each set is cut into parts by shingle hash, so many that two linked sets
-   must have at least two equal parts (their differences cannot touch more).
-   A count-min sketch of all parts drops those that occur once.
+   must have some equal parts (their differences cannot touch all). A
+   count-min sketch of all parts drops those that occur once, and with them
+   the sets that have too few others.
 2. Sets that share a part are tied together, which gives groups of candidates
    without listing any pairs.
 3. Inside a group, a T-occurrence search finds the links: a set must occur in
@@ -36,6 +37,10 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 # Shingles that one search task holds at a time, but for one longer document.
 SEARCH_SHINGLES = 2_000_000
+# Sets that one step of the search probes for.
+PROBED = 100
+# Equal parts of linked sets, beyond one that may be empty in both.
+SHARED_PARTS = 3
 # Sizes in one class differ by this factor at most.
 CLASS_RATIO = 1.5
 
@@ -73,9 +78,9 @@ def part_hashes(shingles: np.ndarray, bounds: np.ndarray, percent: int) -> tuple
     A pair is compared in the size class of its smaller set; a set also takes
     part in the class below when a partner may be that small. If sizes in a
     class stay below u, linked sets differ in at most (u - 1)(100 - p) / p
-    shingles. With two parts more than that, two parts at least are equal.
+    shingles. With four parts more than that, four parts at least are equal.
     One of these may be empty in both sets, so a set's only empty part is left
-    out; several empty parts stay.
+    out; several empty parts stay. Linked sets share SHARED_PARTS parts then.
     """
     sizes = np.diff(bounds)
     classes = _size_classes(int(sizes.max(initial=1)))
@@ -86,7 +91,7 @@ def part_hashes(shingles: np.ndarray, bounds: np.ndarray, percent: int) -> tuple
         differ = int(classes[level + 1] - 1) * (100 - percent) // percent
         if not differ:
             continue  # only equal sets link
-        parts = differ + 2
+        parts = differ + SHARED_PARTS + 1
         sets = np.flatnonzero((sizes > 0) & (below <= level) & (own >= level))
         n = sizes[sets]
         within = np.repeat(np.arange(len(sets)), n)
@@ -117,36 +122,38 @@ def find_links(shingles: np.ndarray, bounds: np.ndarray, percent: int) -> np.nda
     A linked smaller set shares at least T = size * percent / 100 shingles.
     """
     sizes = np.diff(bounds)
+    n = len(sizes)
     order = np.argsort(sizes, kind="stable")
     rank = np.empty_like(order)
-    rank[order] = np.arange(len(order))
+    rank[order] = np.arange(n)
     owner = np.repeat(rank, sizes)
     by_shingle = np.lexsort((owner, shingles))
     postings = owner[by_shingle]
-    new_list = np.diff(shingles[by_shingle], prepend=shingles[by_shingle][:1] + np.uint64(1)) != 0
-    list_start = np.empty(len(shingles), dtype=np.int64)
-    list_start[by_shingle] = np.maximum.accumulate(np.where(new_list, np.arange(len(shingles)), 0))
-    own_place = np.empty(len(shingles), dtype=np.int64)
-    own_place[by_shingle] = np.arange(len(shingles))
-
-    component = np.arange(len(sizes))
+    number = np.cumsum(np.diff(shingles[by_shingle], prepend=shingles[by_shingle][:1]) != 0)
+    keys = number * n + postings  # ascending: all lists can be probed by one search
+    list_of, own_place = np.empty_like(keys), np.empty_like(keys)
+    list_of[by_shingle], own_place[by_shingle] = number, np.arange(len(keys))
+    list_start = np.searchsorted(number, list_of)
+    smallest_partner = np.searchsorted(sizes[order], -(-sizes * percent // 100))
+
+    component = np.arange(n)
     for me, row in enumerate(order):
+        mine = slice(bounds[row], bounds[row + 1])
         size = int(sizes[row])
-        starts, ends = list_start[bounds[row]:bounds[row + 1]], own_place[bounds[row]:bounds[row + 1]]
-        lists = [postings[a:b] for a, b in zip(starts, ends, strict=True) if b > a]
-        needed = -(-size * percent // 100)
+        lengths = own_place[mine] - list_start[mine]
+        filled = np.flatnonzero(lengths)
         # A linked set is in `needed` lists at least, so in one at least of all but the needed - 1 longest.
-        merged_lists = len(lists) - needed + 1
-        if merged_lists <= 0 or not size:
+        needed = -(-size * percent // 100)
+        if not size or len(filled) < needed:
             continue
-        lists.sort(key=len)
-        found = np.concatenate(lists[:merged_lists])
+        short = filled[np.argsort(lengths[filled], kind="stable")[:len(filled) - needed + 1]]
+        starts, ends = list_start[mine][short], own_place[mine][short]
+        found = np.concatenate([postings[a:b] for a, b in zip(starts, ends, strict=True)])
+        found = found[found >= smallest_partner[row]]
 
         def link(tried: np.ndarray) -> None:
-            shared = np.zeros(len(tried), dtype=np.int64)
-            for postings_i in lists:
-                place = np.searchsorted(postings_i, tried)
-                shared += postings_i[np.minimum(place, len(postings_i) - 1)] == tried
+            probes = list_of[mine][:, None] * n + tried
+            shared = (keys[np.minimum(np.searchsorted(keys, probes), len(keys) - 1)] == probes).sum(axis=0)
             linked = 100 * shared >= percent * (size + sizes[order[tried]] - shared)
             for label in np.unique(component[tried[linked]]):
                 low, high = sorted((label, component[me]))
@@ -155,7 +162,7 @@ def find_links(shingles: np.ndarray, bounds: np.ndarray, percent: int) -> np.nda
         link(found[-1:])  # near copies of one text mostly end here
         found = np.unique(found[component[found] != component[me]])
         while len(found):  # one set of each other component at a time
-            tried = np.unique(component[found], return_index=True)[1]
+            tried = np.unique(component[found], return_index=True)[1][:PROBED]
             link(found[tried])
             found = np.delete(found, tried)
             found = found[component[found] != component[me]]
@@ -191,6 +198,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
                 sets = mix((sums[bounds[1:]] - sums[bounds[:-1]]) + sizes.astype(np.uint64))
                 parts, owners = part_hashes(shingles, bounds, min_percent)
                 found = repeat_sketch.may_repeat(sketch.value, parts)
+                found &= np.bincount(owners[found], minlength=end - first)[owners] >= SHARED_PARTS
                 parts, owners = parts[found], owners[found]
                 order = np.argsort(owners, kind="stable")
                 lists = pa.ListArray.from_arrays(
@@ -205,6 +213,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     (texts.mapInArrow(describe, f"id {id_type}, n_shingles long, set long, parts array<long>, text string")
      .write.parquet(folder.path("sets")))
+    sketch.destroy()
     sets = spark.read.parquet(folder.path("sets"))
 
     shared = sets.select("set", F.explode("parts").alias("part")).distinct()
