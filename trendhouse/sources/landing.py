@@ -38,7 +38,10 @@ def read_responses(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(schema).json(root)
 
 
-CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "multiLine": "true"}
+CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "multiLine": "true",
+               # fields stay as they are: padding, and NULL apart from empty text
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+               "nullValue": "\\N"}
 
 
 def land_csv_by_region(rows: DataFrame, root: str) -> None:
