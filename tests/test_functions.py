@@ -76,3 +76,13 @@ def test_csv_tags_and_week(spark):
     got = [r.a for r in df.select(C.csv_tag_array("t").alias("a")).collect()]
     assert got == [["a", " b c ", "x"], [], []]
     assert one(spark, C.week_start, date(2024, 1, 7), "v date") == date(2024, 1, 1)
+
+
+def test_dates_and_times_must_be_whole(spark):
+    row = spark.range(1).select(
+        C.parse_compact_date(F.lit("23.14.11\n")).alias("line_break"), C.parse_compact_date(F.lit("23.14.11")).alias("date"),
+        C.parse_utc(F.lit("12:30")).alias("time_only"), C.parse_utc(F.lit("2023")).alias("year_only"),
+        C.parse_utc(F.lit("2023-11-14T01:02:03.000Z")).isNotNull().alias("whole"),
+        C.exact_rate_mean(F.lit(9e18)).alias("extreme")).first()
+    assert (row.line_break, str(row.date), row.time_only, row.year_only, row.whole) == (None, "2023-11-14", None, None, True)
+    assert row.extreme == 9e18

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 TRUE_TEXTS = ["true", "t", "yes", "y", "1"]
 FALSE_TEXTS = ["false", "f", "no", "n", "0"]
 
-COMPACT_DATE_PATTERN = r"^\d{2}\.\d{2}\.\d{2}$"
-ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
+COMPACT_DATE_PATTERN = r"\A\d{2}\.\d{2}\.\d{2}\z"
+ISO_DATE_PATTERN = r"\A\d{4}-\d{2}-\d{2}\z"
+FULL_TIME_PATTERN = r"^\s*\d{4}-\d{1,2}-\d{1,2}[T ]\d{1,2}:\d{1,2}"
 INTEGER_TEXT_PATTERN = r"^\s*([+-]?[0-9]+)\s*$"
 
 
@@ -66,14 +67,11 @@ def parse_mixed_date(c: Column | str) -> Column:
     return F.when(s.rlike(COMPACT_DATE_PATTERN), parse_compact_date(s)).otherwise(parse_iso_date(s))
 
 
-def format_iso_date(c: Column | str) -> Column:
-    return F.date_format(_c(c), "yyyy-MM-dd")
-
-
 def parse_utc(c: Column | str) -> Column:
     """Text or timestamp to an instant; text without a zone is read as UTC
-    (the session time zone), unparseable text gives NULL."""
-    return F.try_to_timestamp(_c(c).cast("string"))
+    (the session time zone), text without a full date and time gives NULL."""
+    text = _c(c).cast("string")
+    return F.when(text.rlike(FULL_TIME_PATTERN), F.try_to_timestamp(text))
 
 
 def run_date(now: datetime) -> Column:
@@ -115,7 +113,7 @@ def engagement_rate(likes: Column | str, dislikes: Column | str,
 def exact_rate_mean(c: Column | str) -> Column:
     """Mean of rates that carry four decimals, computed on integers so the
     result does not depend on summation order or partitioning."""
-    scaled = F.round(_c(c) * 10000).cast("bigint")
+    scaled = F.round(_c(c) * 10000).cast("decimal(28,0)")
     return F.try_divide(F.sum(scaled).cast("double"), F.count(scaled).cast("double")) / 10000
 
 
