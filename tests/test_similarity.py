@@ -6,6 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from trendhouse.operators.components import connected_components
 from trendhouse.operators import approx as AP
 from trendhouse.operators import similarity as SM
 from trendhouse.plans import insights
@@ -56,14 +57,15 @@ def test_near_duplicates_match_brute_force(spark):
         assert abs(got[k] - want.get(k, got[k])) < 1e-9
 
 
-def test_components_match_union_find(spark):
+def test_components_match_union_find(spark, monkeypatch):
     rnd = random.Random(3)
     tags = [f"t{i}" for i in range(12)]
     chans = {f"c{i:02d}": set(rnd.sample(tags, rnd.randint(1, 6))) for i in range(25)}
     rows = [(c, t) for c, ts in chans.items() for t in ts]
     df = spark.createDataFrame(rows, "channel_title string, tag string")
-    nodes = df.select(F.col("channel_title").alias("node")).distinct()
-    comp = {r.node: r.component for r in SM.connected_components(nodes, SM.shared_tag_edges(df)).collect()}
+    monkeypatch.setattr(SM, "TAG_BLOCK", 4)
+    alone = df.select(F.col("channel_title").alias("src"), F.col("channel_title").alias("dst"))
+    comp = {r.node: r.component for r in connected_components(SM.shared_tag_edges(df).unionByName(alone)).collect()}
     parent = {c: c for c in chans}
 
     def find(x):
@@ -81,6 +83,12 @@ def test_components_match_union_find(spark):
     assert comp == want
 
 
+def test_long_chain_is_one_component(spark):
+    chain = [(f"n{i:03d}", f"n{i + 1:03d}") for i in range(250)] + [("x", "y"), ("z", "z"), (None, "x")]
+    comp = {r.node: r.component for r in connected_components(spark.createDataFrame(chain, "a string, b string")).collect()}
+    assert comp == {f"n{i:03d}": "n000" for i in range(251)} | {"x": "x", "y": "x", "z": "z"}
+
+
 def test_heavy_hitters_are_exact_shares(spark):
     rows = [("us", "big")] * 30 + [("us", f"small{i}") for i in range(70)] + [("us", None)] * 5
     df = spark.createDataFrame(rows, "region string, channel_title string")

@@ -45,6 +45,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges.write.parquet(folder.path("edges"))
     edges = spark.read.parquet(folder.path("edges"))
     stars = edges.where("x != y").select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct()
+    stars = _small_star(stars)  # most repeated links of a node go at once
     before, number = None, 0
     while True:
         _small_star(_large_star(stars)).write.parquet(folder.path(f"round-{number}"))

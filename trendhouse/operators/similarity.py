@@ -3,11 +3,8 @@
 Near-duplicate titles use MinHash with banding (AND within a band of
 `rows_per_band` hashes, OR across bands) over *distinct* word sets, so
 identical titles are compared once; candidates are then checked with the
-exact Jaccard similarity. Channel components use the fact that two
-channels sharing at least three tags share some three-tag subset: every
-channel is linked to the least channel of each subset group (a star, not
-all pairs), and labels are propagated until they stop changing, with the
-lineage cut by checkpoints.
+exact Jaccard similarity. Channels are linked by the number of tags that
+they share, counted per pair.
 """
 
 from __future__ import annotations
@@ -75,55 +72,26 @@ def near_duplicate_titles(titled: DataFrame, min_jaccard: float = 0.8, bands: in
     return ordered.groupBy("video_a", "video_b").agg(F.max("jaccard").alias("jaccard"))
 
 
-def _range(lo: Column, hi: Column) -> Column:
-    """lo..hi inclusive, empty when lo > hi."""
-    return F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<int>"))
+# Channels of one tag that a task pairs with each other; a more common tag is dealt into blocks.
+TAG_BLOCK = 500
 
 
 def shared_tag_edges(channel_tags: DataFrame, min_shared: int = 3) -> DataFrame:
-    """Star edges (channel, hub) such that channels linked by sharing at least
-    `min_shared` distinct tags end up in one connected component."""
-    ct = channel_tags.select("channel_title", "tag").distinct()
-    # a tag held by a single channel cannot link two channels
-    shared = ct.groupBy("tag").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("tag")
-    ct = ct.join(shared, "tag", "left_semi")
-    per_channel = ct.groupBy("channel_title").agg(F.array_sort(F.collect_set("tag")).alias("tags"))
-    per_channel = per_channel.where(F.size("tags") >= min_shared)
-    if min_shared != 3:
-        raise ValueError("only three shared tags are supported")
-    n = F.size("tags")
-    tags = F.col("tags")
-    combos = F.flatten(F.transform(_range(F.lit(0), n - 1), lambda i: F.flatten(F.transform(
-        _range(i + 1, n - 1), lambda j: F.transform(
-            _range(j + 1, n - 1), lambda k: F.array(tags[i], tags[j], tags[k]))))))
-    triples = per_channel.select("channel_title", F.explode(combos).alias("combo"))
-    hubs = triples.groupBy("combo").agg(F.min("channel_title").alias("hub"), F.count(F.lit(1)).alias("n"))
-    hubs = hubs.where(F.col("n") > 1)
-    return (triples.join(hubs, "combo").where(F.col("channel_title") != F.col("hub"))
-            .select(F.col("channel_title").alias("src"), F.col("hub").alias("dst")).distinct())
-
-
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int = 200) -> DataFrame:
-    """Least-label propagation: every node takes the least label among itself
-    and its neighbours until nothing changes. Returns (node, component).
-
-    Each round's labels are checkpointed to the shared checkpoint folder, so
-    the plan does not grow with the number of rounds and a lost executor
-    recomputes one round at most."""
-    und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    und = und.distinct().checkpoint(eager=True)
-    labels = nodes.select(F.col("node"), F.col("node").alias("label")).distinct().checkpoint(eager=True)
-    for _ in range(max_iterations):
-        incoming = (und.join(labels.withColumnRenamed("node", "src"), "src")
-                    .groupBy("dst").agg(F.min("label").alias("cand"))
-                    .withColumnRenamed("dst", "node"))
-        new = (labels.join(incoming, "node", "left")
-               .select("node", F.least("label", F.coalesce("cand", "label")).alias("label"))
-               .checkpoint(eager=True))
-        moved = new.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old"))
-        labels = new
-        if moved.isEmpty():
-            break
-    else:
-        raise RuntimeError("label propagation did not converge")
-    return labels.withColumnRenamed("label", "component")
+    """Pairs of channels (src > dst) that share at least `min_shared` distinct tags.
+
+    Channels meet on each tag and their meetings are counted. The channels of
+    a common tag are dealt into blocks and every pair of blocks meets apart,
+    so no task holds all channels of a tag.
+    """
+    tags = channel_tags.select("channel_title", "tag").where("channel_title IS NOT NULL AND tag IS NOT NULL").distinct()
+    enough = tags.groupBy("channel_title").agg(F.count("*").alias("n")).where(F.col("n") >= min_shared).select("channel_title")
+    tags = tags.join(enough, "channel_title", "left_semi")
+    sizes = (tags.groupBy("tag").agg(F.count("*").alias("n")).where("n > 1")
+             .select("tag", F.ceil(F.col("n") / TAG_BLOCK).alias("blocks")))
+    placed = tags.join(sizes, "tag").withColumn("block", F.pmod(F.xxhash64("channel_title"), "blocks"))
+    left = placed.select("tag", "block", F.col("channel_title").alias("src"))
+    right = placed.select("tag", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"),
+                          F.col("channel_title").alias("dst"))
+    return (left.join(right, ["tag", "block"]).where("src > dst")
+            .groupBy("src", "dst").agg(F.count("*").alias("n_shared")).where(F.col("n_shared") >= min_shared)
+            .select("src", "dst"))
