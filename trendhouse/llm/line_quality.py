@@ -93,18 +93,19 @@ def apply_quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     texts = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.col(host_col).alias("host"),
                         F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    judged = (texts.select("row", "id", "text", text_measures(F.col("text")).alias("measures"))
-              .select("row", "id", "text", "measures.*")
+    judged = (texts.select("row", "id", text_measures(F.col("text")).alias("measures"))
+              .select("row", "id", "measures.*")
               .join(boilerplate_lines(texts.drop("row"), max_texts), "id", "left"))
     left = F.col("n_words") - F.coalesce(F.col("n_line_words"), F.lit(0))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     depleted = (F.col("n_left_words") < MIN_WORDS) | (100 * F.col("n_left_words") < min_left_percent * F.col("n_words"))
-    clean = F.array_join(F.filter(F.split("text", "\n", -1), lambda line, i: ~F.array_contains("line_numbers", i)), "\n")
+    text = F.coalesce(F.col("row")[text_col], F.lit(""))  # not carried twice through the join
+    clean = F.array_join(F.filter(F.split(text, "\n", -1), lambda line, i: ~F.array_contains("line_numbers", i)), "\n")
     return (judged.withColumn("n_left_words", left.cast("long"))
             .withColumn("base_failed", failed)
             .select("row", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                     (~failed & ~depleted).alias("kept"), "n_left_words",
-                    F.when(F.col("line_numbers").isNull(), F.col("text")).otherwise(clean).alias("clean_text")))
+                    F.when(F.col("line_numbers").isNull(), text).otherwise(clean).alias("clean_text")))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
