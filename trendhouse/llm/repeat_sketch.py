@@ -3,7 +3,7 @@
 Every task adds the hashes of its own rows to the sketch's cells and sends
 the cells that it touched, sorted into slices of 65,536 cells. One task per
 group of slices merges them and keeps one bit per cell: counted at least
-twice. The merged sketch has a fixed size (48 MB by default) whatever the
+twice. The merged sketch has a fixed size (32 MB by default) whatever the
 corpus, so it can go to every worker. A count is never too low: a hash that
 occurs twice always has all of its bits set. A fuller sketch only lets more
 single hashes through to the exact step behind it.
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 
 from trendhouse.llm.word_hashes import mix
 
-ROWS = 3
+ROWS = 2
 ROW_BITS = 27
 SLICE_BITS = 16
 # Cells gathered before a task sends them.

@@ -25,6 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from trendhouse.llm import repeat_sketch
@@ -216,26 +217,24 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     sketch.destroy()
     sets = spark.read.parquet(folder.path("sets"))
 
-    shared = sets.select("set", F.explode("parts").alias("part")).distinct()
-    lowest = shared.groupBy("part").agg(F.min("set").alias("low"), F.max("set").alias("high")).where("low < high")
-    ties = shared.join(lowest, "part").where("set > low").select("set", "low").distinct()
-    groups = connected_components(ties)
+    low = F.min("set").over(W.partitionBy("part"))
+    ties = (sets.select("set", F.explode("parts").alias("part")).withColumn("low", low)
+            .where("set > low").select("set", "low").distinct())
+    groups = connected_components(ties).withColumnRenamed("node", "set")
 
     # A group of more shingles than one task should hold is dealt into chunks;
     # each pair of chunks is searched in a task of its own.
-    groups = groups.withColumnRenamed("node", "set")
     candidates = sets.where("text IS NOT NULL")
-    members = candidates.groupBy("set").agg(F.first("text").alias("text")).join(groups, "set")
-    totals = (candidates.select("set", "n_shingles").distinct().join(groups, "set")
-              .groupBy("component").agg(F.sum("n_shingles").alias("total")))
+    members = candidates.select("set", "n_shingles").distinct().join(groups, "set")
+    totals = members.groupBy("component").agg(F.sum("n_shingles").alias("total"))
     n_tasks = 4 * (totals.agg(F.ceil(F.sum("total") / SEARCH_SHINGLES)).first()[0] or 1)
     chunks = F.ceil(F.col("total") / SEARCH_SHINGLES).cast("int")
-    own = F.pmod(F.xxhash64("set"), "chunks").cast("int")
-    dealt = (members.join(totals.select("component", chunks.alias("chunks")), "component")
-             .withColumn("own", own)
-             .withColumn("other", F.explode(F.expr("sequence(0, chunks - 1)")))
-             .select("set", "text", F.pmod(F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")),
-                                           F.lit(int(n_tasks))).alias("task")))
+    places = (groups.join(totals.select("component", chunks.alias("chunks")), "component")
+              .withColumn("own", F.pmod(F.xxhash64("set"), "chunks").cast("int"))
+              .withColumn("other", F.explode(F.expr("sequence(0, chunks - 1)")))
+              .select("set", F.pmod(F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")),
+                                    F.lit(int(n_tasks))).alias("task")))
+    dealt = candidates.groupBy("set").agg(F.first("text").alias("text")).join(places, "set")
 
     def search(table: pa.Table) -> pa.Table:
         shingles, bounds = [], [np.zeros(1, np.int64)]
