@@ -27,6 +27,18 @@ def _with_text(rows: DataFrame, docs: DataFrame, text: str) -> DataFrame:
     return rows.select(*(new.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
 
 
+def _without(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """The rows of `docs` whose doc_id is not in `found`.
+
+    The ids are written first, so that the planner knows their size and moves
+    the texts only if the ids are too many to send to every task.
+    """
+    path = new_run_folder(docs.sparkSession).path("dropped")
+    found.select("doc_id").distinct().coalesce(8).write.parquet(path)
+    dropped = docs.sparkSession.read.parquet(path)
+    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+
+
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Reject poor documents, and cut lines from the others that their host repeats."""
     return _with_text(apply_quality_rules(docs).where("kept"), docs, "clean_text")
@@ -34,14 +46,12 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
-    copies = near_duplicate_groups(docs).where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, near_duplicate_groups(docs).where("component_id < doc_id"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    leaks = benchmark_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, benchmark_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet")))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
