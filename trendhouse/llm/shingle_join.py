@@ -4,11 +4,11 @@ Two documents link when the Jaccard similarity of their sets of distinct
 n-word shingles reaches a threshold. The join is exact and runs in four steps:
 
 1. Each set is cut into parts by shingle hash, so many that two linked sets
-   must have some equal parts (their differences cannot touch all). A
+   must have several equal parts (their differences cannot touch all). A
    count-min sketch of all parts drops those that occur once, and with them
    the sets that have too few others.
-2. Sets that share a part are tied together, which gives groups of candidates
-   without listing any pairs.
+2. Sets that share one of their rarer parts are tied together, which gives
+   groups of candidates without listing any pairs.
 3. Inside a group, a T-occurrence search finds the links: a set must occur in
    at least T of the inverted lists of another set's shingles. Following
    DivideSkip, the short lists are merged and the long ones only probed by
@@ -40,10 +40,10 @@ MIN_PERCENT = 80
 SEARCH_SHINGLES = 2_000_000
 # Sets that one step of the search probes for.
 PROBED = 100
-# Equal parts of linked sets, beyond one that may be empty in both.
-SHARED_PARTS = 3
 # Sizes in one class differ by this factor at most.
-CLASS_RATIO = 1.5
+CLASS_RATIO = 1.3
+# A size class and its spare number are sent as class * SPARE_LIMIT + spare.
+SPARE_LIMIT = 2**22
 
 
 def shingle_sets(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -73,27 +73,30 @@ def _size_classes(largest: int) -> np.ndarray:
     return np.array(bounds)
 
 
-def part_hashes(shingles: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the parts of each set, and the set of each part.
+def part_hashes(shingles: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the parts of each set, the set of each part, and its size class and spare number.
 
     A pair is compared in the size class of its smaller set; a set also takes
-    part in the class below when a partner may be that small. If sizes in a
+    part in the classes below where a partner may be that small. If sizes in a
     class stay below u, linked sets differ in at most (u - 1)(100 - p) / p
-    shingles. With four parts more than that, four parts at least are equal.
-    One of these may be empty in both sets, so a set's only empty part is left
-    out; several empty parts stay. Linked sets share SHARED_PARTS parts then.
+    shingles. With `spare` + 1 parts more than that, they have as many equal
+    parts. A set may then ignore the `spare` parts that most other sets have,
+    such as empty ones or those inside a well-known passage: of the parts that
+    two linked sets share, the rarest is ignored by neither.
     """
     sizes = np.diff(bounds)
     classes = _size_classes(int(sizes.max(initial=1)))
     own = np.searchsorted(classes, sizes, side="right") - 1
     below = np.searchsorted(classes, np.maximum(1, -(-sizes * percent // 100)), side="right") - 1
-    found, owners = [], []
-    for level in np.unique(np.concatenate([own[sizes > 0], below[sizes > 0]])):
+    found, owners, families = [], [], []
+    for level in range(int(own.max(initial=0)) + 1):
         differ = int(classes[level + 1] - 1) * (100 - percent) // percent
-        if not differ:
-            continue  # only equal sets link
-        parts = differ + SHARED_PARTS + 1
         sets = np.flatnonzero((sizes > 0) & (below <= level) & (own >= level))
+        if not differ or not len(sets):
+            continue  # without a difference, only equal sets link
+        empty = (differ + 4) * np.exp(-classes[level] / (differ + 4))  # empty parts to expect
+        spare = int(3 + 1.5 * empty + 2 * np.sqrt(empty))
+        parts = differ + 1 + spare
         n = sizes[sets]
         within = np.repeat(np.arange(len(sets)), n)
         at = np.arange(n.sum()) + np.repeat(bounds[sets] - np.append(0, np.cumsum(n)[:-1]), n)
@@ -103,17 +106,14 @@ def part_hashes(shingles: np.ndarray, bounds: np.ndarray, percent: int) -> tuple
         cell, values = cell[order], mix(values[order] + np.uint64(1))
         first = np.flatnonzero(np.diff(cell, prepend=-1))
         sums = np.zeros(len(sets) * parts, dtype=np.uint64)
-        sums[cell[first]] = np.add.reduceat(values, first) if len(first) else 0
-        filled = np.zeros(len(sums), dtype=bool)
-        filled[cell[first]] = True
-        several_empty = np.repeat((~filled).reshape(-1, parts).sum(axis=1) > 1, parts)
-        keep = filled | several_empty
-        number = np.tile(np.arange(parts, dtype=np.uint64), len(sets)) + np.uint64(int(level) << 32)
-        found.append(mix(sums + mix(number + np.uint64(7)))[keep])
-        owners.append(np.repeat(sets, parts)[keep])
+        sums[cell[first]] = np.add.reduceat(values, first)
+        number = np.tile(np.arange(parts, dtype=np.uint64), len(sets)) + np.uint64(level << 32)
+        found.append(mix(sums + mix(number + np.uint64(7))))
+        owners.append(np.repeat(sets, parts))
+        families.append(np.full(len(sums), level * SPARE_LIMIT + spare, dtype=np.int32))
     if not found:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    return np.concatenate(found), np.concatenate(owners)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int32)
+    return np.concatenate(found), np.concatenate(owners), np.concatenate(families)
 
 
 def find_links(shingles: np.ndarray, bounds: np.ndarray, percent: int) -> np.ndarray:
@@ -197,29 +197,37 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
                 sizes = np.diff(bounds)
                 sums = np.append(np.uint64(0), np.cumsum(mix(shingles + np.uint64(3)), dtype=np.uint64))
                 sets = mix((sums[bounds[1:]] - sums[bounds[:-1]]) + sizes.astype(np.uint64))
-                parts, owners = part_hashes(shingles, bounds, min_percent)
+                parts, owners, families = part_hashes(shingles, bounds, min_percent)
                 found = repeat_sketch.may_repeat(sketch.value, parts)
-                found &= np.bincount(owners[found], minlength=end - first)[owners] >= SHARED_PARTS
-                parts, owners = parts[found], owners[found]
+                parts, owners, families = parts[found], owners[found], families[found]
+                # A set and class with no more than the spare parts links with nothing.
+                _, group, count = np.unique(owners << 40 | families, return_inverse=True, return_counts=True)
+                found = count[group] > families % SPARE_LIMIT
+                parts, owners, families = parts[found], owners[found], families[found]
                 order = np.argsort(owners, kind="stable")
-                lists = pa.ListArray.from_arrays(
-                    pa.array(np.searchsorted(owners[order], np.arange(end - first + 1)).astype(np.int32)),
-                    pa.array(parts[order].view(np.int64)))
+                ends = pa.array(np.searchsorted(owners[order], np.arange(end - first + 1)).astype(np.int32))
+                lists = [pa.ListArray.from_arrays(ends, pa.array(x[order])) for x in (parts.view(np.int64), families)]
                 candidate = np.zeros(end - first, dtype=bool)
                 candidate[owners] = True
                 text = batch["text"].slice(first, end - first).take(pa.array(np.arange(end - first), mask=~candidate))
                 yield pa.RecordBatch.from_arrays(
                     [batch["id"].slice(first, end - first), pa.array(sizes.astype(np.int64)),
-                     pa.array(sets.view(np.int64)), lists, text], ["id", "n_shingles", "set", "parts", "text"])
+                     pa.array(sets.view(np.int64)), *lists, text],
+                    ["id", "n_shingles", "set", "part", "family", "text"])
 
-    (texts.mapInArrow(describe, f"id {id_type}, n_shingles long, set long, parts array<long>, text string")
+    (texts.mapInArrow(describe, f"id {id_type}, n_shingles long, set long, part array<long>, family array<int>, text string")
      .write.parquet(folder.path("sets")))
     sketch.destroy()
     sets = spark.read.parquet(folder.path("sets"))
 
-    low = F.min("set").over(W.partitionBy("part"))
-    ties = (sets.select("set", F.explode("parts").alias("part")).withColumn("low", low)
-            .where("set > low").select("set", "low").distinct())
+    holders = W.partitionBy("part")
+    longest_first = W.partitionBy("set", "family").orderBy(F.desc("n_sets"), F.desc("part"))
+    ties = (sets.where("text IS NOT NULL").groupBy("set").agg(F.first(F.arrays_zip("part", "family")).alias("parts"))
+            .select("set", F.inline("parts"))
+            .withColumns({"n_sets": F.count("*").over(holders), "low": F.min("set").over(holders)}).where("n_sets > 1")
+            .withColumn("place", F.row_number().over(longest_first))
+            .where((F.col("place") > F.col("family") % SPARE_LIMIT) & (F.col("set") > F.col("low")))
+            .select("set", "low").distinct())
     groups = connected_components(ties).withColumnRenamed("node", "set")
 
     # A group of more shingles than one task should hold is dealt into chunks;
