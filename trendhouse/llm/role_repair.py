@@ -138,7 +138,7 @@ def repair_roles(turns: DataFrame, conversation_col: str = "conv_id", turn_col:
         F.col(turn_col).alias("turn"))
     planned = (rows.repartition("key")
                .sortWithinPartitions("key", F.desc_nulls_first("turn"), F.desc("role"), F.desc("text")).drop("turn"))
-    planned = planned.mapInArrow(_plan, StructType(planned.schema.fields).add("plan", ArrayType(IntegerType())).add("after", LongType()))
+    planned = planned.mapInArrow(_plan, StructType([*planned.schema.fields]).add("plan", ArrayType(IntegerType())).add("after", LongType()))
     result = StructType([planned.schema["row"]])
     for name, kind, _ in _REPAIR:
         result = result.add(name, kind)
