@@ -10,6 +10,10 @@ that the sketch counts at least twice. The sketch never counts too low, so no
 repeated window is lost. To keep it small, a window is counted under the
 smallest hash of the six-word runs inside it, which repeats whenever the
 window does.
+
+A passage may stand in a large share of all documents. Each task therefore
+compares its own documents first: of the holders of a window, only the one
+with the smallest id still has to be compared with those of other tasks.
 """
 
 from __future__ import annotations
@@ -19,6 +23,7 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -28,6 +33,8 @@ from trendhouse.llm.word_hashes import Texts, find_words, hash_windows, hash_wor
 
 WINDOW = 13
 RUN = 6
+# Windows that a task compares with each other before it sends them.
+COMPARED = 2_000_000
 
 
 def _windows(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -43,6 +50,26 @@ def _windows(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return starts - words.bounds[words.text_of_word()[starts]], words.text_of_word()[starts], hash_windows(hashes, size)[starts], smallest[starts]
 
 
+def _settle(rows: pa.Table) -> pa.Table:
+    """Mark the windows that a smaller id among these rows holds too.
+
+    They need no further comparison, so their hashes are changed to spread
+    them over all tasks.
+    """
+    rows = rows.combine_chunks()
+    hashes, checks = rows["hash"].to_numpy(), rows["check"].to_numpy()
+    ids = pc.rank(rows["id"], tiebreaker="min").to_numpy()
+    order = np.lexsort((ids, checks, hashes))
+    new = np.ones(len(order), dtype=bool)
+    new[1:] = (np.diff(hashes[order]) != 0) | (np.diff(checks[order]) != 0)
+    smallest = ids[order][np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+    settled = np.empty(len(order), dtype=bool)
+    settled[order] = ids[order] > smallest
+    spread = mix(hashes.view(np.uint64) + ids.astype(np.uint64) + np.uint64(1)).view(np.int64)
+    return (rows.set_column(0, "hash", pa.array(np.where(settled, spread, hashes)))
+            .append_column("settled", pa.array(settled)))
+
+
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                              window: int = WINDOW) -> DataFrame:
     """Return (id, n_words, n_removed, text): every row's words that stay, joined by one space.
@@ -65,7 +92,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     sketch = spark.sparkContext.broadcast(repeat_sketch.repeated_hashes(with_id, counted))
     id_type = texts.schema["id"].dataType.simpleString()
 
-    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def possible_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, end, block in text_blocks(batch["text"]):
                 start, text, hashes, smallest = _windows(block, window)
@@ -76,10 +103,21 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                     [pa.array(hashes[found].view(np.int64)), pa.array(check), ids,
                      pa.array(start[found].astype(np.int32))], ["hash", "check", "id", "start"])
 
+    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n = [], 0
+        for found in possible_repeats(batches):
+            held.append(found)
+            n += found.num_rows
+            if n >= COMPARED:
+                yield from _settle(pa.Table.from_batches(held)).to_batches(max_chunksize=100_000)
+                held, n = [], 0
+        if n:
+            yield from _settle(pa.Table.from_batches(held)).to_batches(max_chunksize=100_000)
+
     # Hash and check together identify a word sequence by 96 bits.
-    windows = with_id.mapInArrow(candidates, f"hash long, check int, id {id_type}, start int")
+    windows = with_id.mapInArrow(candidates, f"hash long, check int, id {id_type}, start int, settled boolean")
     first_id = F.min("id").over(W.partitionBy("hash", "check"))
-    repeated = (windows.withColumn("first_id", first_id).where("id > first_id")
+    repeated = (windows.withColumn("first_id", first_id).where("settled OR id > first_id")
                 .groupBy("id").agg(F.collect_set("start").alias("starts")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
