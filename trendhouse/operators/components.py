@@ -29,6 +29,14 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.unionByName(smallest.select("a", F.col("low").alias("b"))).distinct()
 
 
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every node is either a centre or linked to one centre only."""
+    roles = edges.select(F.inline(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("links"), F.lit(0).alias("linked")),
+                                          F.struct(F.col("b").alias("node"), F.lit(0).alias("links"), F.lit(1).alias("linked")))))
+    nodes = roles.groupBy("node").agg(F.sum("links").alias("links"), F.max("linked").alias("linked"))
+    return nodes.where("links > 1 OR links = 1 AND linked = 1").isEmpty()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Return (node, component) for every node of `edges`.
 
@@ -45,15 +53,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges.write.parquet(folder.path("edges"))
     edges = spark.read.parquet(folder.path("edges"))
     stars = edges.where("x != y").select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct()
-    stars = _small_star(stars)  # most repeated links of a node go at once
-    before, number = None, 0
+    stars, number = _small_star(stars), 0  # most repeated links of a node go at once
     while True:
-        _small_star(_large_star(stars)).write.parquet(folder.path(f"round-{number}"))
+        stars.write.parquet(folder.path(f"round-{number}"))
         stars = spark.read.parquet(folder.path(f"round-{number}"))
-        now = stars.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
+        if _all_stars(stars):
             break
-        before, number = now, number + 1
+        stars, number = _small_star(_large_star(stars)), number + 1
     nodes = edges.select(F.explode(F.array("x", "y")).alias("node")).distinct()
     return (nodes.join(stars.withColumnRenamed("a", "node"), "node", "left")
             .select("node", F.coalesce("b", "node").alias("component")))
