@@ -170,6 +170,15 @@ def find_links(shingles: np.ndarray, bounds: np.ndarray, percent: int) -> np.nda
     return order[component[rank]]
 
 
+def _smallest_member(members: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """For each row, the smallest member of its group."""
+    order = np.lexsort((members, groups))
+    first = np.flatnonzero(np.diff(groups[order], prepend=-1))
+    smallest = np.empty_like(members)
+    smallest[order] = np.repeat(members[order][first], np.diff(first, append=len(order)))
+    return smallest
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
     """Return (id, n_shingles, component_id), one row for each row of `docs`.
@@ -251,7 +260,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
             shingles.append(found)
             bounds.append(at[1:] + bounds[-1][-1])
         heads = find_links(np.concatenate(shingles), np.concatenate(bounds), min_percent)
-        return pa.table({"set": table["set"], "head": table["set"].take(pa.array(heads))})
+        return pa.table({"set": table["set"], "head": _smallest_member(table["set"].to_numpy(), heads)})
 
     links = dealt.groupBy("task").applyInArrow(search, "set long, head long")
 
