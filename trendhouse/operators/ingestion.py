@@ -3,6 +3,8 @@ fetch attempts."""
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,3 +43,18 @@ def poll_gaps(attempts: DataFrame, responses: DataFrame) -> DataFrame:
     status = (F.when(~F.col("fetched"), F.lit("failed")).when(files == 0, F.lit("missing"))
               .when(items == 0, F.lit("empty")).otherwise(F.lit("ok")))
     return j.select("ingestion_id", "region", "fetched", files.alias("files"), items.alias("items"), status.alias("status"))
+
+
+def stamp_envelopes(responses: DataFrame, polled_at: datetime, source: str) -> DataFrame:
+    """Turn fetched responses (items, region) of one poll into envelopes ready
+    to land: metadata of the run, and the region, date and hour folders."""
+    region = F.lower(F.trim("region"))
+    polled_at = polled_at.astimezone(timezone.utc)
+    return responses.select(
+        "items",
+        F.struct(F.lit(polled_at.strftime("%Y%m%d_%H%M%S")).alias("ingestion_id"), region.alias("region"),
+                 F.lit(polled_at.isoformat()).alias("ingestion_timestamp"),
+                 F.coalesce(F.array_size("items"), F.lit(0)).cast("bigint").alias("video_count"),
+                 F.lit(source).alias("source")).alias("_pipeline_metadata"),
+        region.alias("region"), F.lit(polled_at.strftime("%Y-%m-%d")).alias("date"),
+        F.lit(polled_at.strftime("%H")).alias("hour"))

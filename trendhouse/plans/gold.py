@@ -106,7 +106,8 @@ def build_gold(spark: SparkSession, root: str, now: datetime | None = None, run:
     now = resolve_now(now)
     silver_path, _ = PS.build_silver_table(tables.trending_csv(spark, root), tables.api_responses(spark, root), run, now)
     silver = PS.read_silver(spark, silver_path)
-    lookup = PR.lookup_from_files(tables.category_files(spark, root), now)
+    files = catalog.scan_optional(spark, path=tables.table_path(root, "category_files"))
+    lookup = None if files is None else PR.lookup_from_files(files, now)
     paths = build_gold_from(silver, lookup, run, now)
     return gold_summary(spark, paths)
 

@@ -23,6 +23,7 @@ import logging
 from dataclasses import dataclass
 from datetime import date, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,34 +64,31 @@ def api_rows(api_raw: DataFrame) -> DataFrame:
     return K.with_normalized_region(K.drop_unidentified(rows))
 
 
-def require_dates(batch: DataFrame) -> None:
-    """The date gate for one batch: an id without a valid date aborts it."""
-    bad = batch.where(F.col("trending_date").isNull()).limit(1).count()
-    if bad:
-        raise PS.SilverGateError("batch holds rows with an id but no valid trending_date")
-
-
-def stage(batch: DataFrame, store: DailySilver) -> DataFrame:
-    """Append a prepared batch to staging; returns its (region, day) keys."""
-    catalog.write_partitioned(batch, store.staging, STAGING_PARTITIONS, mode="append")
-    return batch.select(*PARTITION_KEY).distinct()
-
-
-def rebuild(spark: SparkSession, store: DailySilver, keys: DataFrame, now: datetime, job_name: str,
-            strict: bool = True) -> None:
-    """Recompute the Silver partitions named by `keys` from all staged rows of
-    those partitions and overwrite exactly them; then gate the result
-    (`strict`) or only log negative winning views (a stream, where a later
-    snapshot may still replace such a row)."""
-    staged = spark.read.parquet(store.staging).join(keys, PARTITION_KEY, "left_semi")
-    rows = PS.finish_silver(staged, now, job_name)
-    catalog.overwrite_partitions(rows, store.silver, DAY_PARTITIONS)
-    written = spark.read.parquet(store.silver).join(keys, PARTITION_KEY, "left_semi")
-    counts = PS.audit_silver(written.select(*schemas.OBSERVATION_KEY, "views"))
+def staged_rows(spark: SparkSession, store: DailySilver) -> DataFrame | None:
+    """The rows of all batches so far; None before the first one."""
+    try:
+        return spark.read.parquet(store.staging)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def gated_rows(observations: DataFrame, now: datetime, job_name: str, strict: bool = True) -> DataFrame:
+    """Silver rows of `observations`, written to a folder of their own and
+    gated there, so that a refused batch leaves the live table as it was.
+    Without `strict`, failures are only logged (a stream, where a later
+    snapshot may still replace a row with negative views)."""
+    spark = observations.sparkSession
+    path = new_run_folder(spark).path("rebuilt")
+    PS.finish_silver(observations, now, job_name).write.parquet(path)
+    rows = spark.read.parquet(path)
+    counts = PS.audit_silver(rows.select(*schemas.OBSERVATION_KEY, "views"))
     if counts.failures and strict:
         raise PS.SilverGateError("; ".join(counts.failures))
     if counts.failures:
         log.warning("rebuilt partitions: %s", "; ".join(counts.failures))
+    return rows
 
 
 def read_daily(spark: SparkSession, store: DailySilver) -> DataFrame:
@@ -99,18 +97,23 @@ def read_daily(spark: SparkSession, store: DailySilver) -> DataFrame:
 
 def initial_build(spark: SparkSession, csv_raw: DataFrame, api_raw: DataFrame, store: DailySilver,
                   now: datetime, job_name: str) -> None:
-    batch = PS.prepared_observations(csv_raw, api_raw)
-    require_dates(batch)
-    keys = stage(batch, store)
-    rebuild(spark, store, keys, now, job_name)
+    upsert(spark, PS.prepared_observations(csv_raw, api_raw), store, now, job_name)
 
 
 def upsert(spark: SparkSession, batch: DataFrame, store: DailySilver, now: datetime, job_name: str,
            strict: bool = True) -> DataFrame:
-    """Merge a prepared batch; returns the (region, day) keys it rewrote."""
-    require_dates(batch)
-    keys = stage(batch, store).checkpoint(eager=True)
-    rebuild(spark, store, keys, now, job_name, strict)
+    """Merge a prepared batch; returns the (region, day) keys it rewrote.
+
+    Those partitions are computed from the batch and all rows staged for
+    them. Only when they pass the gate is the batch staged and are they
+    replaced."""
+    PS.require_dates(batch)
+    keys = batch.select(*PARTITION_KEY).distinct().checkpoint(eager=True)
+    staged = staged_rows(spark, store)
+    known = batch if staged is None else batch.unionByName(staged.join(keys, PARTITION_KEY, "left_semi"))
+    rows = gated_rows(known, now, job_name, strict)
+    catalog.write_partitioned(batch, store.staging, STAGING_PARTITIONS, mode="append")
+    catalog.overwrite_partitions(rows, store.silver, DAY_PARTITIONS)
     return keys
 
 
@@ -188,6 +191,5 @@ def backfill_silver_dates(spark: SparkSession, root: str, date_from: date = DEFA
     api = tables.api_responses(spark, root).where(
         F.col("date").between(date_from.isoformat(), date_to.isoformat()))
     rows = PS.prepared_observations(tables.trending_csv(spark, root), api).where(in_range)
-    silver = PS.finish_silver(rows, now, job_name)
-    catalog.overwrite_partitions(silver, store.silver, DAY_PARTITIONS)
+    catalog.overwrite_partitions(gated_rows(rows, now, job_name), store.silver, DAY_PARTITIONS)
     return read_daily(spark, store).where(in_range)

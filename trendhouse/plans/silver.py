@@ -100,12 +100,19 @@ def audit_silver(written: DataFrame) -> GateCounts:
     return GateCounts(r["rows"], r["null_video_id"], r["null_trending_date"], r["negative_views"], r["rows"] - r["keys"])
 
 
+def require_dates(rows: DataFrame) -> None:
+    """The date gate before anything is written: an id without a valid date aborts."""
+    if not rows.where(F.col("trending_date").isNull()).isEmpty():
+        raise SilverGateError("rows with an id but no valid trending_date")
+
+
 def build_silver_table(csv_raw: DataFrame, api_raw: DataFrame, run: RunFolder, now: datetime | None = None,
                        job_name: str = DEFAULT_JOB_NAME, table: str | None = SILVER_TABLE,
                        partition_by: tuple[str, ...] = ("region",)) -> tuple[str, dict]:
     """Write, audit and publish Silver; returns (path, observed counts)."""
     spark = csv_raw.sparkSession
     now = resolve_now(now)
+    require_dates(prepared_observations(csv_raw, api_raw))
     combined = K.conformed_observations(csv_raw, api_raw)
     profile = Observation("silver_input_profile")
     combined = combined.observe(profile, *profile_counts())
@@ -146,13 +153,24 @@ LEGACY_REGIONS = ("ca", "gb", "us", "in")
 LEGACY_JOB_NAME = LEGACY_JOB_NAME_DEFAULT
 
 
+def lenient_csv_observations(csv_raw: DataFrame, regions: tuple[str, ...] = LEGACY_REGIONS) -> DataFrame:
+    """Conformed CSV rows with an id, of the listed regions only."""
+    src = catalog.scan_regions(csv_raw, regions)
+    return K.with_normalized_region(K.drop_unidentified(K.conform_csv(src, date_rule="mixed")))
+
+
+def lenient_api_observations(api_raw: DataFrame, now: datetime, regions: tuple[str, ...] = LEGACY_REGIONS) -> DataFrame:
+    """Conformed API rows with an id, of the listed regions only, dated by the run day."""
+    src = catalog.scan_regions(api_raw, regions)
+    return K.with_normalized_region(K.drop_unidentified(K.conform_api(src, keep_media=True, as_of=now)))
+
+
 def lenient_csv_rows(csv_raw: DataFrame, now: datetime | None = None, job_name: str = LEGACY_JOB_NAME,
                      regions: tuple[str, ...] = LEGACY_REGIONS) -> DataFrame:
     """Legacy one-source rows over CSV: listed regions only (raw value, so
     the filter is pushed to the scan), mixed date rule, most views wins."""
     now = resolve_now(now)
-    src = catalog.scan_regions(csv_raw, regions)
-    rows = K.with_normalized_region(K.drop_unidentified(K.conform_csv(src, date_rule="mixed")))
+    rows = lenient_csv_observations(csv_raw, regions)
     filled = K.stamp_audit(K.add_rates(K.fill_metrics(rows)), now, job_name)
     return best_row_per_key(filled, schemas.OBSERVATION_KEY, ["views"]).select(*schemas.SILVER_COLUMNS)
 
@@ -162,23 +180,25 @@ def lenient_api_rows(api_raw: DataFrame, now: datetime | None = None, job_name:
     """Legacy one-source rows over API envelopes: tags and thumbnail kept,
     every row dated by the run day; most views, then latest snapshot wins."""
     now = resolve_now(now)
-    src = catalog.scan_regions(api_raw, regions)
-    rows = K.with_normalized_region(K.drop_unidentified(K.conform_api(src, keep_media=True, as_of=now)))
+    rows = lenient_api_observations(api_raw, now, regions)
     filled = K.stamp_audit(K.add_rates(K.fill_metrics(rows)), now, job_name)
     best = best_row_per_key(filled, schemas.OBSERVATION_KEY, ["views", "snapshot_at"])
     return best.select(*schemas.SILVER_COLUMNS)
 
 
-def publish_lenient(rows: DataFrame, run: RunFolder, name: str) -> DataFrame:
-    """Write the legacy output unless it is empty (warning-only profile)."""
+def publish_lenient(observations: DataFrame, rows: DataFrame, run: RunFolder, name: str) -> DataFrame:
+    """Write the legacy output unless it is empty (warning-only profile).
+
+    `rows` are the deduplicated `observations`, so one is empty if the other
+    is; the latter tell it without a shuffle."""
     spark = rows.sparkSession
+    if observations.isEmpty():
+        log.warning("%s: no rows; nothing written", name)
+        return spark.createDataFrame([], rows.schema)
     path = run.path("silver", name)
     profile = Observation(f"{name}_profile")
     catalog.write_partitioned(rows.observe(profile, *profile_counts(after_fill=True)), path)
     counts = profile.get
-    if not counts.get("rows"):
-        log.warning("%s: no rows; nothing written", name)
-        return spark.createDataFrame([], rows.schema)
     for k in ("null_video_id", "null_title", "null_channel_title", "negative_views"):
         if counts.get(k):
             log.warning("%s output: %s = %s", name, k, counts[k])
@@ -189,13 +209,13 @@ def build_silver_lenient_csv(spark: SparkSession, root: str, now: datetime | Non
                              job_name: str = LEGACY_JOB_NAME, regions: tuple[str, ...] = LEGACY_REGIONS,
                              run: RunFolder | None = None) -> DataFrame:
     run = run or new_run_folder(spark)
-    rows = lenient_csv_rows(tables.trending_csv(spark, root), now, job_name, regions)
-    return publish_lenient(rows, run, "clean_statistics_legacy_csv")
+    raw = tables.trending_csv(spark, root)
+    return publish_lenient(lenient_csv_observations(raw, regions), lenient_csv_rows(raw, now, job_name, regions), run, "clean_statistics_legacy_csv")
 
 
 def build_silver_lenient_api(spark: SparkSession, root: str, now: datetime | None = None,
                              job_name: str = LEGACY_JOB_NAME, regions: tuple[str, ...] = LEGACY_REGIONS,
                              run: RunFolder | None = None) -> DataFrame:
     run = run or new_run_folder(spark)
-    rows = lenient_api_rows(tables.api_responses(spark, root), now, job_name, regions)
-    return publish_lenient(rows, run, "clean_statistics_legacy_api")
+    raw, now = tables.api_responses(spark, root), resolve_now(now)
+    return publish_lenient(lenient_api_observations(raw, now, regions), lenient_api_rows(raw, now, job_name, regions), run, "clean_statistics_legacy_api")

@@ -8,7 +8,6 @@ falls back to a private temporary folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 from dataclasses import dataclass, field
@@ -101,13 +100,6 @@ class RunFolder:
     def path(self, *parts: str) -> str:
         return "/".join([self.base, *parts])
 
-    def local_dir(self, *parts: str) -> str:
-        """Create and return a sub folder (for writers that need it to exist)."""
-        p = self.path(*parts)
-        if "://" not in p:
-            os.makedirs(p, exist_ok=True)
-        return p
-
 
 def new_run_folder(spark: SparkSession) -> RunFolder:
     return RunFolder(checkpoint_root(spark))

@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,7 +89,7 @@ def scan_optional(spark: SparkSession, name: str | None = None, path: str | None
             return spark.table(name)
         if path is not None:
             return spark.read.parquet(path)
-    except Exception as exc:
+    except AnalysisException as exc:
         log.warning("optional table %s unavailable: %s", name or path, exc)
         return None
     log.warning("optional table %s is absent", name or path)

@@ -31,11 +31,12 @@ def land_responses(envelopes: DataFrame, root: str) -> None:
 
 
 def read_responses(spark: SparkSession, root: str) -> DataFrame:
-    """Read landed envelopes with the declared schema; partition values stay
-    text (``hour=07`` is ``"07"``)."""
+    """Read landed envelopes, one document per file, pretty-printed or not,
+    with the declared schema; partition values stay text (``hour=07`` is
+    ``"07"``)."""
     schema = T.StructType(schemas.ENVELOPE_SCHEMA.fields
                           + [T.StructField(c, T.StringType()) for c in LANDING_PARTITIONS])
-    return spark.read.schema(schema).json(root)
+    return spark.read.schema(schema).option("multiLine", "true").json(root)
 
 
 CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "multiLine": "true",
