@@ -10,7 +10,9 @@ higher-order functions on the item array and need no shuffle.
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +21,8 @@ from pyspark.sql import types as T
 from trendhouse.functions import columns as C
 from trendhouse.operators.dedup import best_row_per_key
 
+log = logging.getLogger(__name__)
+
 # Item leaves with a fixed name and type; any other leaf is appended.
 FIXED_LEAVES = [
     ("kind", "$.kind", T.StringType()),
@@ -30,6 +34,18 @@ FIXED_LEAVES = [
 ]
 
 
+def parse_whole(content: Column) -> Column:
+    """The JSON value in `content`; NULL unless it is one value and nothing else.
+
+    The parser ignores text behind a value. Inside brackets, and again inside
+    braces, such text is an error or a second element.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), content, F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"value":'), content, F.lit("}")))
+    alone = F.size(F.try_variant_get(listed, "$", "array<variant>")) == 1
+    return F.when(named.isNotNull() & alone, F.variant_get(listed, "$[0]", "variant"))
+
+
 def parse_documents(files: DataFrame) -> DataFrame:
     """Parse each document and classify it.
 
@@ -38,7 +54,7 @@ def parse_documents(files: DataFrame) -> DataFrame:
     `items_arr` (array<variant> when ok), `error`, `error_kind`, `loadable`,
     `region` and `file_date` (from the path).
     """
-    doc = F.try_parse_json(F.col("content"))
+    doc = parse_whole(F.col("content"))
     # Documents are few but each is parsed whole: spread them over all task
     # slots instead of one task per input file.
     spark = files.sparkSession
@@ -123,26 +139,55 @@ def _row_variants(parsed: DataFrame) -> DataFrame:
     return items.unionByName(docs)
 
 
+def _path_step(key: str) -> str | None:
+    """How a variant path names `key`; None for the few keys that no path can name."""
+    if key and "." not in key and "[" not in key:
+        return f".{key}"
+    quote = next((q for q in "'\"" if key and q not in key and "?" not in key), None)
+    return f"[{quote}{key}{quote}]" if quote else None
+
+
 def _leaves(dtype: T.DataType, prefix: str = "", path: str = "$") -> list[tuple[str, str, T.DataType]]:
     if isinstance(dtype, T.StructType):
         out = []
         for f in dtype.fields:
-            name = f"{prefix}_{f.name}" if prefix else f.name
-            out += _leaves(f.dataType, name, f"{path}.{f.name}")
+            step = _path_step(f.name)
+            if step is None:
+                log.warning("no path can name the key %r below %s; it gives no column", f.name, path)
+                continue
+            key = f.name.replace(".", "_").replace("`", "_")
+            out += _leaves(f.dataType, f"{prefix}_{key}" if prefix else key, path + step)
         return out
-    return [(prefix, path, dtype)]
+    return [(prefix, path, T.StringType() if isinstance(dtype, T.NullType) else dtype)]
+
+
+def _found_leaves(rows: DataFrame) -> list[tuple[str, str, T.DataType]]:
+    """(column name, JSON path, type) of every leaf of the row variants that are objects.
+
+    Column names ignore case, so a name that is taken gets a number. A leaf
+    that is null everywhere counts as text.
+    """
+    objects = rows.where(F.schema_of_variant("v").startswith("OBJECT<"))
+    ddl = objects.agg(F.schema_of_variant_agg("v").alias("s")).first()["s"]
+    if not ddl or not ddl.startswith("OBJECT<"):
+        return []
+    fixed = {path: name for name, path, _ in FIXED_LEAVES}
+    taken = {name.lower() for name in fixed.values()}
+    out = []
+    for name, path, dtype in sorted(_leaves(T.DataType.fromDDL(ddl.replace("OBJECT<", "STRUCT<"))), key=lambda leaf: leaf[:2]):
+        if path not in fixed:
+            numbered = (f"{name}_{n}" for n in count(2))
+            name = name if name.lower() not in taken else next(n for n in numbered if n.lower() not in taken)
+            taken.add(name.lower())
+        out.append((name, path, dtype))
+    return out
 
 
 def leaf_columns(rows: DataFrame) -> list[tuple[str, str, T.DataType]]:
     """(column name, JSON path, type) of every leaf across all row variants:
     the fixed leaves first, then the others by name."""
-    ddl = rows.agg(F.schema_of_variant_agg("v").alias("s")).first()["s"]
-    found: list[tuple[str, str, T.DataType]] = []
-    if ddl and ddl.startswith("OBJECT<"):
-        found = _leaves(T.DataType.fromDDL(ddl.replace("OBJECT<", "STRUCT<")))
-    fixed_names = {n for n, _, _ in FIXED_LEAVES}
-    extra = sorted((n, p, t) for n, p, t in found if n not in fixed_names)
-    return list(FIXED_LEAVES) + extra
+    fixed_paths = {path for _, path, _ in FIXED_LEAVES}
+    return list(FIXED_LEAVES) + [leaf for leaf in _found_leaves(rows) if leaf[1] not in fixed_paths]
 
 
 def _leaf_value(v: Column, path: str, dtype: T.DataType) -> Column:
@@ -200,7 +245,10 @@ def lookup_from_documents(parsed: DataFrame) -> DataFrame:
     arr = F.col("items_arr")
     triples = F.when(F.col("items_state") == "ok", F.transform(arr, lambda x, i: F.struct(
         i.alias("position"), _item_string(x, "$.id").alias("id"),
-        _item_string(x, "$.snippet.title").alias("snippet_title"))))
+        _item_string(x, "$.snippet.title").alias("snippet_title")))).when(
+        F.col("items_state") == "missing", F.array(F.struct(
+            F.lit(0).alias("position"), _item_string(F.col("doc"), "$.id").alias("id"),
+            _item_string(F.col("doc"), "$.snippet.title").alias("snippet_title"))))
     loadable = parsed.where(F.col("loadable")).select("region", "file_date", "file_path", triples.alias("items"))
     best = loadable.groupBy("region").agg(F.max(F.struct(
         F.col("file_date").isNotNull().alias("dated"), "file_date", "file_path", "items")).alias("w"))
@@ -239,8 +287,7 @@ def schema_drift(parsed: DataFrame) -> DataFrame:
     """Leaf columns that some but not all loadable files have, with the
     number of files having and lacking each and their first and last dates."""
     rows = _row_variants(parsed)
-    found = rows.agg(F.schema_of_variant_agg("v").alias("s")).first()["s"]
-    leaves = _leaves(T.DataType.fromDDL(found.replace("OBJECT<", "STRUCT<"))) if found and found.startswith("OBJECT<") else []
+    leaves = _found_leaves(rows)
     if not leaves:
         return parsed.sparkSession.createDataFrame(
             [], "column_name string, files_with int, files_without int, first_date date, last_date date")

@@ -56,12 +56,30 @@ def category_lookup(spark: SparkSession, root: str) -> DataFrame:
     return lookup_from_files(tables.category_files(spark, root))
 
 
-def write_reference(rows: DataFrame, run: RunFolder, table: str | None = REFERENCE_TABLE,
-                    path: str | None = None) -> str:
-    """Overwrite only the regions present in `rows`; accept new columns."""
+def with_other_regions(rows: DataFrame, current: DataFrame) -> DataFrame:
+    """`rows`, and the rows of `current` for the regions that `rows` does not hold.
+
+    Either side may have columns that the other lacks; a column whose type
+    differs becomes text.
+    """
+    others = current.join(rows.select("region").distinct(), "region", "left_anti")
+    old, new = dict(current.dtypes), dict(rows.dtypes)
+    text = {c: F.col(c).cast("string") for c in old.keys() & new.keys() if old[c] != new[c]}
+    return rows.withColumns(text).unionByName(others.withColumns(text), allowMissingColumns=True)
+
+
+def write_reference(rows: DataFrame, run: RunFolder, table: str | None = REFERENCE_TABLE) -> str:
+    """Replace the regions present in `rows` in the reference table; accept new columns.
+
+    The table's other regions are carried over into the run's folder, and the
+    table then points there: readers see the old rows or the new ones, and no
+    earlier file is touched.
+    """
     spark = rows.sparkSession
-    path = path or run.path("silver", "clean_reference_data")
-    catalog.overwrite_partitions(rows, path, ("region",))
+    path = run.path("silver", "clean_reference_data")
+    if table and spark.catalog.tableExists(table):
+        rows = with_other_regions(rows, spark.table(table))
+    catalog.write_partitioned(rows, path, ("region",))
     if table:
         catalog.publish_table(spark, table, path, run.path("catalog"))
     return path
@@ -69,7 +87,7 @@ def write_reference(rows: DataFrame, run: RunFolder, table: str | None = REFEREN
 
 def build_reference(spark: SparkSession, root: str, now: datetime | None = None,
                     run: RunFolder | None = None, fail_on_error: bool = False) -> DataFrame:
-    """Load category documents into the reference table and return it.
+    """Load category documents into the reference table and return the loaded regions.
 
     Failed files are logged from the manifest; with `fail_on_error` the run
     raises after writing what loaded.
@@ -84,10 +102,8 @@ def build_reference(spark: SparkSession, root: str, now: datetime | None = None,
     path = write_reference(rows, run)
     if failed and fail_on_error:
         raise ReferenceLoadError(f"{failed} category files failed to load")
-    out = catalog.read_evolved(spark, path)
-    fixed = ["kind", "etag", "id", "snippet_channelId", "snippet_title", "snippet_assignable",
-             "_ingestion_timestamp", "_source_file", "region"]
-    return out.select(*fixed, *[c for c in out.columns if c not in fixed])
+    loaded = R.latest_files(parsed).select("region")
+    return catalog.read_evolved(spark, path).join(loaded, "region", "left_semi").select(rows.columns)
 
 
 def validate_reference(spark: SparkSession, root: str) -> DataFrame:

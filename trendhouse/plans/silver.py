@@ -42,11 +42,10 @@ def prepared_observations(csv_raw: DataFrame, api_raw: DataFrame) -> DataFrame:
 
 
 def finish_silver(rows: DataFrame, now: datetime, job_name: str) -> DataFrame:
-    """Fill, rate and stamp prepared rows, then keep the best row per key
-    (priority, latest snapshot, most views, then the other columns)."""
-    filled = K.stamp_audit(K.add_rates(K.fill_metrics(rows)), now, job_name)
-    best = dedup_by_priority(filled)
-    return best.select(*schemas.SILVER_COLUMNS)
+    """Keep the best of the prepared rows per key (priority, latest snapshot,
+    most views, then the other columns), with rates and audit stamps."""
+    best = dedup_by_priority(K.fill_metrics(rows))
+    return K.stamp_audit(K.add_rates(best), now, job_name).select(*schemas.SILVER_COLUMNS)
 
 
 def clean_statistics(csv_raw: DataFrame, api_raw: DataFrame, now: datetime | None = None,

@@ -11,7 +11,7 @@ rated AS (
     CASE WHEN views > 0 THEN round(((likes::DOUBLE + dislikes::DOUBLE + comment_count::DOUBLE) / views::DOUBLE * 100)::VARCHAR::DECIMAL(38, 20), 4)::DOUBLE
          ELSE 0.0 END AS engagement_rate,
     TIMESTAMP '2024-04-01 00:00:00' AS _processed_at,
-    'bronze_to_silver_statistics' AS _job_name
+    'daily_statistics' AS _job_name
   FROM filled
 ),
 ranked AS (

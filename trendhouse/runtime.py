@@ -20,8 +20,8 @@ from pyspark.sql import SparkSession
 # default keeps reruns and backfills reproducible.
 DEFAULT_NOW = datetime(2024, 4, 1, 0, 0, 0, tzinfo=timezone.utc)
 
-DEFAULT_JOB_NAME = "bronze_to_silver_statistics"
-LEGACY_JOB_NAME_DEFAULT = "bronze_to_silver_statistics_legacy"
+DEFAULT_JOB_NAME = "daily_statistics"
+LEGACY_JOB_NAME_DEFAULT = "daily_statistics_lenient"
 
 
 def resolve_now(now: datetime | None) -> datetime:
