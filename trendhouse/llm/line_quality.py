@@ -2,8 +2,8 @@
 
 Lines that many different documents of one host hold are menus, notices and
 footers. They are hashed in normalised form, counted per host, and removed
-where the count exceeds a limit, except from the first document that has
-them. A document left with too few of its words is rejected.
+where they stand on a large share of the host's texts, except from the first
+document that has them. A document that loses most of its words is rejected.
 """
 
 from __future__ import annotations
@@ -18,8 +18,10 @@ SYMBOLS = r"[#*$%&|<>]"
 REPEAT_WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
-# A line is boilerplate if more different texts of its host hold it.
-MAX_TEXTS_PER_LINE = 30
+# A line is boilerplate if more different texts of its host hold it than this
+# number and this share of the host's texts, so that large hosts keep their prose.
+MAX_TEXTS_PER_LINE = 10
+MAX_PERCENT_PER_LINE = 5
 # A document is depleted if less of its words stay.
 MIN_LEFT_PERCENT = 50
 
@@ -63,25 +65,29 @@ def _normalised(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.regexp_replace(F.lower(line), r"[0-9]", "0"), r"[\x20\x09-\x0D]+", " "))
 
 
-def boilerplate_lines(texts: DataFrame, max_texts: int = MAX_TEXTS_PER_LINE) -> DataFrame:
+def boilerplate_lines(texts: DataFrame, max_texts: int = MAX_TEXTS_PER_LINE,
+                      max_percent: float = MAX_PERCENT_PER_LINE) -> DataFrame:
     """Return (id, line_numbers, n_line_words) for the rows of (id, host, text) that hold boilerplate lines.
 
     Copies of one text count once. The row with the smallest id keeps its line.
     """
-    lines = (texts.where("id IS NOT NULL")
-             .select("id", "host", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n", -1)).alias("number", "line"))
+    hashed = texts.where("id IS NOT NULL").select("id", F.xxhash64("host").alias("host"), "text", F.xxhash64("text").alias("text_hash"))
+    hosts = hashed.groupBy("host").agg(F.count_distinct("text_hash").alias("n_host_texts"))
+    lines = (hashed.select("id", "host", "text_hash", F.posexplode(F.split("text", "\n", -1)).alias("number", "line"))
              .where(F.col("line").rlike(WORD))
-             .select("id", "number", "text_hash", F.regexp_count("line", F.lit(WORD)).alias("line_words"),
+             .select("id", "host", "number", "text_hash", F.regexp_count("line", F.lit(WORD)).alias("line_words"),
                      F.xxhash64("host", F.xxhash64(_normalised(F.col("line")))).alias("line_hash")))
     frequent = (lines.groupBy("line_hash").agg(F.count_distinct("text_hash").alias("n_texts"), F.min("id").alias("first_id"))
-                .where(F.col("n_texts") > max_texts).drop("n_texts"))
-    found = lines.join(frequent, "line_hash").where("id > first_id")
+                .where(F.col("n_texts") > max_texts))
+    found = (lines.join(frequent, "line_hash").where("id > first_id")
+             .join(hosts, "host").where(100 * F.col("n_texts") > max_percent * F.col("n_host_texts")))
     return (found.groupBy("id", "number").agg(F.max("line_words").alias("line_words"))
             .groupBy("id").agg(F.collect_list("number").alias("line_numbers"), F.sum("line_words").alias("n_line_words")))
 
 
 def apply_quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
-                        max_texts: int = MAX_TEXTS_PER_LINE, min_left_percent: int = MIN_LEFT_PERCENT) -> DataFrame:
+                        max_texts: int = MAX_TEXTS_PER_LINE, min_left_percent: int = MIN_LEFT_PERCENT,
+                        max_percent: float = MAX_PERCENT_PER_LINE) -> DataFrame:
     """Judge every row of `docs`.
 
     Returns `row` (the input row as a struct, so that no names clash), the
@@ -95,10 +101,10 @@ def apply_quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                         F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     judged = (texts.select("row", "id", text_measures(F.col("text")).alias("measures"))
               .select("row", "id", "measures.*")
-              .join(boilerplate_lines(texts.drop("row"), max_texts), "id", "left"))
+              .join(boilerplate_lines(texts.drop("row"), max_texts, max_percent), "id", "left"))
     left = F.col("n_words") - F.coalesce(F.col("n_line_words"), F.lit(0))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    depleted = (F.col("n_left_words") < MIN_WORDS) | (100 * F.col("n_left_words") < min_left_percent * F.col("n_words"))
+    depleted = 100 * F.col("n_left_words") < min_left_percent * F.col("n_words")
     text = F.coalesce(F.col("row")[text_col], F.lit(""))  # not carried twice through the join
     clean = F.array_join(F.filter(F.split(text, "\n", -1), lambda line, i: ~F.array_contains("line_numbers", i)), "\n")
     return (judged.withColumn("n_left_words", left.cast("long"))
