@@ -70,6 +70,16 @@ def test_groups_equal_all_pairs(spark, size, percent, monkeypatch):
     assert sorted(map(tuple, rows)) == expected
 
 
+def test_searches_of_a_large_group_stay_bounded(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "SEARCH_SHINGLES", 2000)
+    rows = [(i, 10, 1) for i in range(4000)] + [(i, 10, i // 5) for i in range(4000, 6000)]  # one group of 20 chunks
+    members = spark.createDataFrame(rows, "set long, n_shingles long, component long")
+    tasks = shingle_join.search_tasks(members)
+    held = tasks.groupBy("component", "low", "high").count().collect()
+    assert max(r["count"] * 10 for r in held) < 3 * 2000
+    assert sum(r.component == 1 for r in held) == 20 * 21 // 2
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert shingle_join.near_duplicate_groups(docs).collect() == []

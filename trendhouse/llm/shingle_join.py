@@ -179,6 +179,26 @@ def _smallest_member(members: np.ndarray, groups: np.ndarray) -> np.ndarray:
     return smallest
 
 
+def search_tasks(members: DataFrame) -> DataFrame:
+    """Deal the sets of (set, n_shingles, component) out: (set, component, low, high), one row per search that needs it.
+
+    A search is one (component, low, high). A group of more shingles than one
+    search should hold is dealt into chunks, and each pair of chunks is a
+    search of its own. Small groups share searches, with a null component.
+    """
+    totals = members.groupBy("component").agg(F.sum("n_shingles").alias("total"))
+    small = F.col("total") * 8 <= SEARCH_SHINGLES
+    n_shared = 4 * (totals.where(small).agg(F.ceil(F.sum("total") / SEARCH_SHINGLES)).first()[0] or 1)
+    chunks = F.ceil(F.col("total") / SEARCH_SHINGLES).cast("int")
+    shared = F.pmod(F.xxhash64("component"), F.lit(int(n_shared))).cast("int")
+    return (members.join(totals.select("component", chunks.alias("chunks"), F.when(small, shared).alias("shared")), "component")
+            .withColumn("own", F.pmod(F.xxhash64("set"), "chunks").cast("int"))
+            .withColumn("other", F.explode(F.expr("sequence(0, chunks - 1)")))
+            .select("set", F.when(F.col("shared").isNull(), F.col("component")).alias("component"),
+                    F.coalesce("shared", F.least("own", "other")).alias("low"),
+                    F.coalesce("shared", F.greatest("own", "other")).alias("high")))
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
     """Return (id, n_shingles, component_id), one row for each row of `docs`.
@@ -239,19 +259,9 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
             .select("set", "low").distinct())
     groups = connected_components(ties).withColumnRenamed("node", "set")
 
-    # A group of more shingles than one task should hold is dealt into chunks;
-    # each pair of chunks is searched in a task of its own.
     candidates = sets.where("text IS NOT NULL")
     members = candidates.select("set", "n_shingles").distinct().join(groups, "set")
-    totals = members.groupBy("component").agg(F.sum("n_shingles").alias("total"))
-    n_tasks = 4 * (totals.agg(F.ceil(F.sum("total") / SEARCH_SHINGLES)).first()[0] or 1)
-    chunks = F.ceil(F.col("total") / SEARCH_SHINGLES).cast("int")
-    places = (groups.join(totals.select("component", chunks.alias("chunks")), "component")
-              .withColumn("own", F.pmod(F.xxhash64("set"), "chunks").cast("int"))
-              .withColumn("other", F.explode(F.expr("sequence(0, chunks - 1)")))
-              .select("set", F.pmod(F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")),
-                                    F.lit(int(n_tasks))).alias("task")))
-    dealt = candidates.groupBy("set").agg(F.first("text").alias("text")).join(places, "set")
+    dealt = candidates.groupBy("set").agg(F.first("text").alias("text")).join(search_tasks(members), "set")
 
     def search(table: pa.Table) -> pa.Table:
         shingles, bounds = [], [np.zeros(1, np.int64)]
@@ -262,7 +272,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         heads = find_links(np.concatenate(shingles), np.concatenate(bounds), min_percent)
         return pa.table({"set": table["set"], "head": _smallest_member(table["set"].to_numpy(), heads)})
 
-    links = dealt.groupBy("task").applyInArrow(search, "set long, head long")
+    links = dealt.groupBy("component", "low", "high").applyInArrow(search, "set long, head long")
 
     linked = connected_components(links.where("set != head"))
     labelled = (sets.select("id", "n_shingles", "set")
