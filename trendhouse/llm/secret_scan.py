@@ -38,9 +38,18 @@ ASSIGN = Rule("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x2
 ACCESS = Rule("access", r"AKIA[A-Z0-9]+", 0, 20)
 HEX = Rule("hex", r"[0-9a-f]{24,}")
 BASE_RULES = (ASSIGN, ACCESS, HEX)
+# A key goes up to its END line. Without one, as in a text that was cut off, it goes on
+# for its header fields and base64 lines, which may stand in quotes or have escaped ends.
+# Possessive repeats keep Java from recursing, however long the key.
+PRIVATE_KEY = Rule("private_key", (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+    r"(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]*PRIVATE KEY-----"
+    r"|(?:(?:[\x20\t\r\n]|\\[rn])*+(?:Proc-Type|DEK-Info):[^\r\n\\]*+)*+"
+    r"(?:(?:[\x20\t\r\n\"'+,>]|\\[rn])*+[A-Za-z0-9+/=]{24,}+)*+"
+    r"(?:(?:[\r\n\"'+]|\\[rn])++[A-Za-z0-9+/]++={0,2}+(?![^\r\n\"'\\]))?+)"))
 RULES = (
     *BASE_RULES,
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    PRIVATE_KEY,
     Rule("github", r"ghp_[A-Za-z0-9]{36}"),
     Rule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("google", r"AIza[A-Za-z0-9_-]{35}"),
