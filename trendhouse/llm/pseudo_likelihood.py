@@ -2,8 +2,9 @@
 
 A small network sees two words before and two after a masked position and
 predicts the word there. Words fall into 1,024 classes by hash; a class is
-predicted in two steps of 32 choices, so that a word costs little. The sum of
-the log-probabilities of all words is the document's pseudo-likelihood.
+predicted in two steps of 32 choices, so that a word costs little. Within its
+class, a word has the probability of its share of the class in the corpus. The
+sum of the log-probabilities of all words is the document's pseudo-likelihood.
 
 Training covers every word of the corpus: each task starts from the same
 weights, runs stochastic gradient descent over its own texts, and the results
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendhouse.llm.word_hashes import Texts, Words, find_words, hash_words, lower_ascii, text_blocks
+from trendhouse.runtime import new_run_folder
 
 AROUND = (-2, -1, 1, 2)
 HALF_BITS = 5
@@ -28,6 +30,8 @@ CLASSES = HALF * HALF
 HIDDEN = 16
 BATCH = 4096
 LEARNING_RATE = 0.1
+# Every task knows the counts of words with more than this part of the corpus; the others are joined.
+COMMON_PART = 2**18
 
 # Weights by name: embeddings for each place around the gap (the last row: beyond the text), then two output layers.
 SHAPES = {"around": (len(AROUND), CLASSES + 1, HIDDEN), "bias": (HIDDEN,), "first": (HIDDEN, HALF), "first_bias": (HALF,),
@@ -45,17 +49,18 @@ def _views(weights: np.ndarray) -> dict[str, np.ndarray]:
     return {name: part.reshape(SHAPES[name]) for name, part in zip(SHAPES, parts, strict=True)}
 
 
-def _examples(texts: Texts) -> tuple[Words, np.ndarray, np.ndarray]:
-    """Class of every word, and the classes around it."""
+def _examples(texts: Texts) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash and class of every word, and the classes around it."""
     words = find_words(texts)
-    classes = (hash_words(texts, words, lower_ascii()) >> np.uint64(64 - 2 * HALF_BITS)).astype(np.int64)
+    hashes = hash_words(texts, words, lower_ascii())
+    classes = (hashes >> np.uint64(64 - 2 * HALF_BITS)).astype(np.int64)
     place = np.arange(len(classes))
     start, end = (np.repeat(edge, np.diff(words.bounds)) for edge in (words.bounds[:-1], words.bounds[1:]))
     around = np.full((len(AROUND), len(classes)), CLASSES)
     for row, shift in zip(around, AROUND, strict=True):
         inside = np.flatnonzero((place + shift >= start) & (place + shift < end))
         row[inside] = classes[inside + shift]
-    return words, classes, around
+    return words, hashes.view(np.int64), classes, around
 
 
 def _log_softmax(logits: np.ndarray) -> np.ndarray:
@@ -126,7 +131,7 @@ def train_on_corpus(texts: DataFrame, text_col: str = "text", rounds: int = 1) -
             own, squares, n = shared.value.copy(), np.zeros(N_WEIGHTS, dtype=np.float32), 0
             for batch in batches:
                 for _, _, block in text_blocks(batch[text_col]):
-                    _, classes, around = _examples(block)
+                    _, _, classes, around = _examples(block)
                     train(own, squares, classes, around)
                     n += len(classes)
             if n:
@@ -141,26 +146,60 @@ def train_on_corpus(texts: DataFrame, text_col: str = "text", rounds: int = 1) -
     return weights
 
 
+def word_counts(texts: DataFrame) -> DataFrame:
+    """Return (word, n): how often each word, by its hash, occurs in the column text."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, block in text_blocks(batch["text"]):
+                found, n = np.unique(hash_words(block, find_words(block), lower_ascii()).view(np.int64), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n.astype(np.int64))], ["word", "n"])
+
+    return texts.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
+
 def score_documents(docs: DataFrame, weights: np.ndarray, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Return (id, n_words, log_likelihood, mean_log_probability) for every row.
 
-    A null or empty text has no words, the sum 0 and no mean. Other columns of
-    `docs` are ignored.
+    The shares of words in their classes are those in `docs`. A null or empty
+    text has no words, the sum 0 and no mean. Other columns of `docs` are
+    ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(weights)
+    spark = docs.sparkSession
+    folder = new_run_folder(spark)
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    id_type = texts.schema["id"].dataType.simpleString()
+    word_counts(texts).write.parquet(folder.path("counts"))
+    counts = spark.read.parquet(folder.path("counts"))
+    of_class = np.ones(CLASSES)
+    for row in counts.groupBy(F.shiftrightunsigned("word", 64 - 2 * HALF_BITS).alias("class")).agg(F.sum("n").alias("n")).collect():
+        of_class[row["class"]] = row["n"]
+    common = counts.where(F.col("n") * COMMON_PART > int(of_class.sum())).toPandas().sort_values("word")  # fewer than COMMON_PART rows
+    known = np.append(common["word"].to_numpy(np.int64), np.iinfo(np.int64).max)
+    shared = spark.sparkContext.broadcast((weights, np.log(of_class), known, np.log(np.append(common["n"].to_numpy(float), 1))))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, end, block in text_blocks(batch["text"]):
-                words, classes, around = _examples(block)
-                sums = np.bincount(words.text_of_word(), log_probabilities(shared.value, classes, around), minlength=end - first)
+                trained, log_of_class, known, log_known = shared.value
+                words, hashes, classes, around = _examples(block)
+                place = np.searchsorted(known, hashes)
+                rare = known[place] != hashes
+                each = log_probabilities(trained, classes, around) - log_of_class[classes] + np.where(rare, 0, log_known[place])
+                text = words.text_of_word()
+                sums = np.bincount(text, each, minlength=end - first)
+                ends = pa.array(np.searchsorted(text[rare], np.arange(end - first + 1)).astype(np.int32))
                 yield pa.RecordBatch.from_arrays(
                     [batch["id"].slice(first, end - first), pa.array(np.diff(words.bounds).astype(np.int64)),
-                     pa.array(sums.astype(np.float64))], ["id", "n_words", "log_likelihood"])
-
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    id_type = texts.schema["id"].dataType.simpleString()
-    return (texts.mapInArrow(score, f"id {id_type}, n_words long, log_likelihood double")
+                     pa.array(sums.astype(np.float64)), pa.ListArray.from_arrays(ends, pa.array(hashes[rare]))],
+                    ["id", "n_words", "log_likelihood", "rare"])
+
+    (texts.mapInArrow(score, f"id {id_type}, n_words long, log_likelihood double, rare array<long>")
+     .withColumn("row", F.monotonically_increasing_id()).write.parquet(folder.path("scored")))
+    scored = spark.read.parquet(folder.path("scored"))
+    rest = (scored.select("row", F.explode("rare").alias("word")).join(counts, "word")
+            .groupBy("row").agg(F.sum(F.log("n")).alias("rest")))
+    return (scored.drop("rare").join(rest, "row", "left")
+            .withColumn("log_likelihood", F.col("log_likelihood") + F.coalesce("rest", F.lit(0.0)))
             .select(F.col("id").alias(id_col), "n_words", "log_likelihood",
                     F.try_divide("log_likelihood", "n_words").alias("mean_log_probability")))
 
