@@ -6,6 +6,10 @@ join documents with benchmark items. Windows at one distance from each other
 in both texts form an alignment; it counts as a leak if it is long enough and
 its slots are consistent: wherever the item repeats a value, the document
 repeats the value that took its place.
+
+A window of mostly placeholders would match any text full of numbers or
+names. Such windows of an item join by their actual tokens instead, so that
+verbatim copies are found whatever the item is made of.
 """
 
 from __future__ import annotations
@@ -18,14 +22,15 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendhouse.llm.word_hashes import Texts, find_words, hash_windows, hash_words, lower_ascii, text_blocks, window_starts
+from trendhouse.llm.word_hashes import (Texts, find_words, hash_windows, hash_words, lower_ascii, mix, text_blocks,
+                                        window_starts)
 
 WINDOW = 8
 # Template tokens in a row that make a leak; a shorter item must be there whole.
 MIN_TOKENS = 13
 # Items of fewer tokens cannot be told from ordinary prose.
 SHORTEST_ITEM = 5
-# Tokens of a window that must be words, not placeholders.
+# Tokens of a window that must be words, not placeholders, for it to match other values.
 MIN_PLAIN = 4
 
 # Unit words and symbols that count as placeholders, in lower case.
@@ -48,6 +53,8 @@ NUMBER, NAME, UNIT = np.array([11, 22, 33], dtype=np.uint64)
 
 # Bits of the prefilter for window hashes: a fixed 512 KB.
 FILTER_BITS = 22
+# Keeps hashes of actual tokens apart from those of templates.
+EXACT = np.uint64(44)
 
 
 def _hashes_of(tokens: list[str]) -> np.ndarray:
@@ -86,7 +93,11 @@ def template_tokens(texts: Texts):
 
 
 def _template_windows(texts: DataFrame, lengths: list[int], cells: Broadcast | None = None) -> DataFrame:
-    """Windows of (id, text) with enough plain words; `cells` marks the hashes worth sending."""
+    """Windows of (id, text): by template with enough plain words, else exact, by their actual tokens.
+
+    `cells` marks the hashes worth sending. With it, every window is also sent
+    as an exact one, as the words around it may change what counts as a name.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, end, block in text_blocks(batch["text"]):
@@ -95,21 +106,24 @@ def _template_windows(texts: DataFrame, lengths: list[int], cells: Broadcast | N
                 slots = np.append(0, np.cumsum(slot))
                 for length in lengths:
                     starts = np.flatnonzero(window_starts(words, length))
-                    hashes = hash_windows(template, length)[starts]
-                    found = slots[starts + length] - slots[starts] <= length - min(MIN_PLAIN, length - 1)
-                    if cells is not None:
-                        found &= cells.value[hashes >> np.uint64(64 - FILTER_BITS)]
-                    starts, hashes = starts[found], hashes[found]
+                    hashes = np.append(hash_windows(template, length)[starts], mix(hash_windows(plain, length)[starts] + EXACT))
+                    typed = slots[starts + length] - slots[starts] <= length - min(MIN_PLAIN, length - 1)
+                    if cells is None:
+                        found = np.append(typed, ~typed)
+                    else:
+                        found = np.append(typed, np.ones_like(typed)) & cells.value[hashes >> np.uint64(64 - FILTER_BITS)]
+                    exact = np.repeat([False, True], len(starts))[found]
+                    starts, hashes = np.tile(starts, 2)[found], hashes[found]
                     text = np.searchsorted(words.bounds, starts, side="right") - 1
                     values = [plain[s:s + length][slot[s:s + length]].view(np.int64) for s in starts]
                     yield pa.RecordBatch.from_arrays(
                         [ids.take(pa.array(text)), pa.array(hashes.view(np.int64)), pa.array(np.full(len(starts), length, np.int32)),
                          pa.array((starts - words.bounds[text]).astype(np.int32)),
-                         pa.array(np.diff(words.bounds)[text].astype(np.int32)), pa.array(values, pa.list_(pa.int64()))],
-                        ["id", "hash", "length", "start", "n_tokens", "slots"])
+                         pa.array(np.diff(words.bounds)[text].astype(np.int32)), pa.array(values, pa.list_(pa.int64())), pa.array(exact)],
+                        ["id", "hash", "length", "start", "n_tokens", "slots", "exact"])
 
     id_type = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(run, f"id {id_type}, hash long, length int, start int, n_tokens int, slots array<long>")
+    return texts.mapInArrow(run, f"id {id_type}, hash long, length int, start int, n_tokens int, slots array<long>, exact boolean")
 
 
 def benchmark_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -130,21 +144,26 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", t
     # An item shorter than a window is one window of its own length.
     wanted = (_template_windows(read(items, item_id_col, item_text_col), list(range(SHORTEST_ITEM, WINDOW + 1)))
               .where(F.col("length") == F.least("n_tokens", F.lit(WINDOW)))
-              .select("hash", "length", F.col("id").alias("item_id"), F.col("start").alias("item_start"), F.col("slots").alias("item_slots")))
+              .select("hash", "length", F.col("id").alias("item_id"), F.col("start").alias("item_start"), F.col("slots").alias("item_slots"), "exact"))
     lengths = [row["length"] for row in wanted.select("length").distinct().collect()]
     cells = np.zeros(2**FILTER_BITS, dtype=bool)
     for row in wanted.select(F.shiftrightunsigned("hash", 64 - FILTER_BITS).alias("cell")).distinct().toLocalIterator():
         cells[row["cell"]] = True
 
     found = _template_windows(read(docs, id_col, text_col), lengths, spark.sparkContext.broadcast(cells))
-    in_item = wanted.groupBy("item_id").agg(F.count_distinct("item_start").alias("n_item_windows"))
-    aligned = (found.drop("n_tokens").join(wanted.drop("length"), "hash")
+    in_item = wanted.groupBy("item_id").agg(F.count_distinct("item_start").alias("n_item_windows"),
+                                            F.size(F.collect_set(F.when(~F.col("exact"), F.col("item_start")))).alias("n_item_typed"))
+    aligned = (found.drop("n_tokens", "exact").join(wanted.drop("length"), "hash")
+               .withColumn("slots", F.when(F.col("exact"), F.col("item_slots")).otherwise(F.col("slots")))
                .groupBy("id", "item_id", (F.col("start") - F.col("item_start")).alias("shift"))
                .agg(F.count_distinct("item_start").alias("n_windows"),
+                    F.size(F.collect_set(F.when(~F.col("exact"), F.col("item_start")))).alias("n_typed"),
                     F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("pairs")))
     values = F.size(F.array_distinct(F.transform("pairs", lambda p: p["item_slots"])))
+    enough = F.lit(MIN_TOKENS - WINDOW + 1)
     leaks = (aligned.join(in_item, "item_id")
-             .where(F.col("n_windows") >= F.least(F.lit(MIN_TOKENS - WINDOW + 1), "n_item_windows"))
+             .where((F.col("n_windows") >= F.least(enough, "n_item_windows"))
+                    | ((F.col("n_typed") > 0) & (F.col("n_typed") >= F.least(enough, "n_item_typed"))))
              .where(F.size("pairs") == values))  # each value of the item has one counterpart
     best = F.max(F.struct("n_windows", values.alias("n_values"),
                           F.forall("pairs", lambda p: p["item_slots"] == p["slots"]).alias("verbatim")))
