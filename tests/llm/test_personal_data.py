@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
-from trendhouse.llm.personal_data import BASE_KINDS, all_spans, base_spans, find_personal_data, made_sentences, trained_model
+from trendhouse.llm.personal_data import BASE_KINDS, all_spans, base_spans, find_personal_data, made_sentences, personal_data_spans, trained_model
 
 
 def plain_base_spans(text: str) -> list[tuple[int, int, str]]:
@@ -63,3 +64,11 @@ def test_odd_rows(spark):
     found = find_personal_data(spark.createDataFrame(rows, "doc_id long, text string, spans string"))
     assert sorted((r["row"]["doc_id"], [s["kind"] for s in r["spans"]]) for r in found.collect()) == [(1, []), (2, []), (3, ["email"]), (3, ["email"])]
     assert find_personal_data(spark.createDataFrame([], "text string")).count() == 0
+
+
+def test_report_of_a_folder(spark, tmp_path):
+    rows = [(1, "Ask x@y.org or +1 (555) 010-0199."), (2, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = {r["doc_id"]: r for r in personal_data_spans(spark, str(tmp_path)).collect()}
+    assert (found[1]["n_email"], found[1]["n_phone"], found[1]["n_card"], found[1]["spans"]) == (1, 1, 0, "email:4:11,phone:15:32")
+    assert found[2]["base_sha256"] == hashlib.sha256(b"").hexdigest()

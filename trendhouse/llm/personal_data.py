@@ -305,7 +305,10 @@ def _listed(spans: Column) -> Column:
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: how much personal data of each strict format it holds, and where all of it is."""
     found = find_personal_data(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"))
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in BASE_KINDS]
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     base = F.filter("spans", lambda s: s["kind"].isin(*BASE_KINDS))
-    return found.select(F.col("row.doc_id").alias("doc_id"), *counts, F.sha2(_listed(base), 256).alias("base_sha256"),
+    return found.select(F.col("row.doc_id").alias("doc_id"), *map(count, BASE_KINDS), F.sha2(_listed(base), 256).alias("base_sha256"),
                         _listed(F.col("spans")).alias("spans"))
