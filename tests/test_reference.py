@@ -81,15 +81,15 @@ def test_flatten_keeps_last_repeated_id_and_extra_leaves(parsed):
 
 
 def test_latest_file_per_region(parsed):
-    got = {r.region: (r.file_path, r.file_date, r.files_seen, r.items) for r in R.latest_files(parsed).collect()}
+    got = {r.region: (r.file_path, r.file_date, r.files_seen, r.items) for r in R.latest_files(R.file_outcomes(parsed)).collect()}
     assert got["us"] == (FILES[1][0], date(2024, 1, 5), 2, 3)
     assert got["gb"][0] == FILES[2][0]
     assert "ca" not in got and "fr" not in got
 
 
-def test_reference_rows_and_lookup(parsed):
-    flat = R.flatten_reference(parsed)
-    ref = R.reference_rows(flat, parsed, DEFAULT_NOW)
+def test_reference_rows_and_lookup(spark, parsed):
+    files = spark.createDataFrame(FILES, "file_path string, content string")
+    ref = R.reference_rows(R.flatten_reference(R.newest_documents(files, R.file_outcomes(parsed))), DEFAULT_NOW)
     assert ref.columns[:9] == ["kind", "etag", "id", "snippet_channelId", "snippet_title", "snippet_assignable",
                                "_ingestion_timestamp", "_source_file", "region"]
     lookup = {r.category_id: r.category_name for r in R.category_lookup(ref).collect()}

@@ -2,14 +2,17 @@
 
 Each raw document (one row per file: `file_path`, `content`) is parsed once
 into a VARIANT with `try_parse_json`, which separates invalid JSON from a
-missing, empty or non-array `items`. Flattening uses the merged schema of
-all loadable rows (`schema_of_variant_agg`), so leaves that appear in later
-files become extra columns instead of being dropped. Per-file counts use
-higher-order functions on the item array and need no shuffle.
+missing, empty or non-array `items`. Flattening walks the objects key by key,
+so that leaves of any name in later files become extra columns instead of
+being dropped. Extra columns hold text: a leaf may change its type from file
+to file. Per-file counts use higher-order functions on the item array and
+need no shuffle.
 """
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -30,6 +33,17 @@ FIXED_LEAVES = [
 ]
 
 
+def _one_json_value(text: Column) -> Column:
+    """The text as VARIANT, NULL unless it is a single JSON value.
+
+    The parser ignores what follows a value. Only a comma may follow one both
+    in an array and in an object, and after a comma the array has two elements.
+    """
+    in_array = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
+    in_object = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}")))
+    return F.when((F.size(in_array) == 1) & in_object.isNotNull(), F.try_parse_json(text))
+
+
 def parse_documents(files: DataFrame) -> DataFrame:
     """Parse each document and classify it.
 
@@ -38,7 +52,7 @@ def parse_documents(files: DataFrame) -> DataFrame:
     `items_arr` (array<variant> when ok), `error`, `error_kind`, `loadable`,
     `region` and `file_date` (from the path).
     """
-    doc = F.try_parse_json(F.col("content"))
+    doc = _one_json_value(F.col("content"))
     # Documents are few but each is parsed whole: spread them over all task
     # slots instead of one task per input file.
     spark = files.sparkSession
@@ -96,15 +110,18 @@ def rows_per_file(parsed: DataFrame) -> Column:
             .when(F.col("items_state") == "missing", F.lit(1))).cast("int")
 
 
+def file_outcomes(parsed: DataFrame) -> DataFrame:
+    """Per file: region, date, rows that it yields and what keeps it from loading."""
+    return parsed.select("file_path", "region", "file_date", "loadable", "error_kind",
+                         F.when(F.col("loadable"), rows_per_file(parsed)).alias("rows"))
+
+
 def load_manifest(parsed: DataFrame) -> DataFrame:
     """Per file: region and rows on success, the error kind on failure,
     and `run_failed` on every row when any file failed."""
-    out = parsed.select(
-        "file_path", "region",
-        F.when(F.col("loadable"), rows_per_file(parsed)).alias("rows"),
-        F.when(F.col("error"), F.lit("error")).otherwise(F.lit("ok")).alias("status"),
-        "error_kind",
-    )
+    out = file_outcomes(parsed).select(
+        "file_path", "region", "rows",
+        F.when(F.col("loadable"), F.lit("ok")).otherwise(F.lit("error")).alias("status"), "error_kind")
     # One boolean for the whole run: a summary value, not row data.
     failed = out.agg(F.max(F.col("status") == "error").alias("f")).first()["f"]
     return out.withColumn("run_failed", F.lit(bool(failed)))
@@ -123,74 +140,93 @@ def _row_variants(parsed: DataFrame) -> DataFrame:
     return items.unionByName(docs)
 
 
-def _leaves(dtype: T.DataType, prefix: str = "", path: str = "$") -> list[tuple[str, str, T.DataType]]:
-    if isinstance(dtype, T.StructType):
-        out = []
-        for f in dtype.fields:
-            name = f"{prefix}_{f.name}" if prefix else f.name
-            out += _leaves(f.dataType, name, f"{path}.{f.name}")
-        return out
-    return [(prefix, path, dtype)]
-
+def _has_keys(v: Column) -> Column:
+    shape = F.schema_of_variant(v)
+    return shape.startswith("OBJECT<") & (shape != "OBJECT<>")
 
-def leaf_columns(rows: DataFrame) -> list[tuple[str, str, T.DataType]]:
-    """(column name, JSON path, type) of every leaf across all row variants:
-    the fixed leaves first, then the others by name."""
-    ddl = rows.agg(F.schema_of_variant_agg("v").alias("s")).first()["s"]
-    found: list[tuple[str, str, T.DataType]] = []
-    if ddl and ddl.startswith("OBJECT<"):
-        found = _leaves(T.DataType.fromDDL(ddl.replace("OBJECT<", "STRUCT<")))
-    fixed_names = {n for n, _, _ in FIXED_LEAVES}
-    extra = sorted((n, p, t) for n, p, t in found if n not in fixed_names)
-    return list(FIXED_LEAVES) + extra
 
+def item_leaves(rows: DataFrame) -> DataFrame:
+    """(file_path, file_date, position, name, value) of every leaf of the row variants.
 
-def _leaf_value(v: Column, path: str, dtype: T.DataType) -> Column:
-    if isinstance(dtype, (T.ArrayType, T.MapType, T.VariantType)):
-        return F.to_json(F.variant_get(v, path, "variant"))
-    return F.try_variant_get(v, path, dtype.simpleString())
+    Objects give way to the values of their keys, level by level, until none
+    is left. A leaf's name joins its keys with `_`. Arrays are leaves, as are
+    JSON nulls, with a NULL value. Rows that are no objects have no leaves.
+    """
+    spark = rows.sparkSession
+    found = rows.where(_has_keys(F.col("v"))).select("file_path", "file_date", "position", F.lit(None).cast("string").alias("name"), "v")
+    while not found.where(_has_keys(F.col("v"))).isEmpty():
+        keys = spark.tvf.variant_explode_outer(F.when(_has_keys(F.col("v")), F.col("v")).outer())
+        found = found.lateralJoin(keys).select(
+            "file_path", "file_date", "position", F.concat_ws("_", "name", "key").alias("name"),
+            F.when(F.col("key").isNull(), F.col("v")).otherwise(F.col("value")).alias("v"))
+    return found.where(F.schema_of_variant("v") != "OBJECT<>").select(
+        "file_path", "file_date", "position", "name", F.col("v").cast("string").alias("value"))
+
+
+def leaf_columns(names: Iterable[str], taken: Iterable[str] = ()) -> dict[str, str]:
+    """The column of each extra leaf, by leaf name.
+
+    Column names ignore case. A leaf whose name differs from that of another
+    column in case only gets a suffix made from its own name, so that it has
+    the same column in every load; `taken` lists the columns of earlier loads.
+    """
+    taken = {name for name, _, _ in FIXED_LEAVES} | set(taken)
+    columns = {}
+    for name in sorted(set(names) - {name for name, _, _ in FIXED_LEAVES}):
+        own = f"{name}_{hashlib.sha256(name.encode()).hexdigest()[:8]}"
+        twins = {other for other in taken if other.lower() == name.lower()} - {name}
+        columns[name] = own if own in taken or twins else name
+        taken.add(columns[name])
+    return columns
 
 
-def flatten_reference(parsed: DataFrame, leaves: list[tuple[str, str, T.DataType]] | None = None) -> DataFrame:
+def flatten_reference(parsed: DataFrame, all_leaves: bool = True, taken: Iterable[str] = ()) -> DataFrame:
     """One row per item of every loadable file (or one row per document
-    without items), one column per leaf, keeping only the last position of
-    an id repeated within a file."""
+    without items), keeping only the last position of an id repeated within a
+    file. With `all_leaves`, leaves beyond the fixed ones follow as text."""
     rows = _row_variants(parsed)
-    leaves = leaves or leaf_columns(rows)
-    flat = rows.select(
-        *[_leaf_value(F.col("v"), p, t).alias(n) for n, p, t in leaves],
-        F.col("file_path").alias("_source_file"), "region", "position",
-    )
+    flat = rows.select("file_path", "region", "position", *[F.try_variant_get("v", p, t.simpleString()).alias(n) for n, p, t in FIXED_LEAVES])
     with_id = flat.where(F.col("id").isNotNull())
-    last = best_row_per_key(with_id, ["_source_file", "id"], ["position"])
-    out = last.unionByName(flat.where(F.col("id").isNull()))
-    extra = [n for n, _, _ in leaves[len(FIXED_LEAVES):]]
-    fixed = [n for n, _, _ in FIXED_LEAVES]
-    return out.select(*fixed, "_source_file", "region", "position", *extra)
-
-
-def latest_files(parsed: DataFrame) -> DataFrame:
+    out = best_row_per_key(with_id, ["file_path", "id"], ["position"]).unionByName(flat.where(F.col("id").isNull()))
+    columns: dict[str, str] = {}
+    if all_leaves:
+        leaves = item_leaves(rows).where(~F.col("name").isin([name for name, _, _ in FIXED_LEAVES]))
+        columns = leaf_columns([r["name"] for r in leaves.select("name").distinct().collect()], taken)
+    if columns:
+        # Keys such as "a_b" and "a": {"b": …} give one name; the text that sorts first is kept.
+        named = leaves.groupBy("file_path", "position", "name").agg(F.min("value").alias("value"))
+        extra = named.groupBy(F.col("file_path").alias("of_file"), F.col("position").alias("at")).agg(
+            F.map_from_entries(F.collect_list(F.struct("name", "value"))).alias("leaves"))
+        out = out.join(extra, (F.col("file_path") == F.col("of_file")) & F.col("position").eqNullSafe(F.col("at")), "left")
+    return out.select(*[name for name, _, _ in FIXED_LEAVES], F.col("file_path").alias("_source_file"), "region", "position",
+                      *[F.col("leaves")[leaf].alias(column) for leaf, column in sorted(columns.items())])
+
+
+def latest_files(outcomes: DataFrame) -> DataFrame:
     """Per region, the loadable file that defines it: greatest date, undated
     files lowest, then greatest path. Adds `files_seen` and the winner's rows."""
-    loadable = parsed.where(F.col("loadable")).select(
-        "region", "file_path", "file_date", rows_per_file(parsed).alias("items"))
-    best = loadable.groupBy("region").agg(
-        F.max(F.struct(F.col("file_date").isNotNull().alias("dated"), "file_date", "file_path", "items")).alias("w"),
+    best = outcomes.where("loadable").groupBy("region").agg(
+        F.max(F.struct(F.col("file_date").isNotNull().alias("dated"), "file_date", "file_path", "rows")).alias("w"),
         F.count(F.lit(1)).cast("int").alias("files_seen"),
     )
     return best.select("region", F.col("w.file_path").alias("file_path"), F.col("w.file_date").alias("file_date"),
-                       "files_seen", F.col("w.items").alias("items"))
+                       "files_seen", F.col("w.rows").alias("items"))
+
 
+def newest_documents(files: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The parsed documents that define their regions."""
+    return parse_documents(files.join(latest_files(outcomes).select("file_path"), "file_path", "left_semi"))
 
-def reference_rows(flat: DataFrame, parsed: DataFrame, now: datetime) -> DataFrame:
-    """The reference table: rows of each region's latest file, stamped with
-    the load instant and the source file."""
-    winners = latest_files(parsed).select(F.col("file_path").alias("_source_file"))
-    rows = flat.join(winners, "_source_file", "left_semi")
+
+def reference_rows(flat: DataFrame, now: datetime) -> DataFrame:
+    """Rows of the reference table: flattened items, stamped with the load instant."""
     fixed = [n for n, _, _ in FIXED_LEAVES]
-    extra = [c for c in flat.columns if c not in fixed + ["_source_file", "region", "position"]]
-    return rows.select(*fixed, C.timestamp_literal(now).alias("_ingestion_timestamp"),
-                       "_source_file", "region", *extra)
+    extra = [F.col(_quoted(c)) for c in flat.columns if c not in fixed + ["_source_file", "region", "position"]]
+    return flat.select(*fixed, C.timestamp_literal(now).alias("_ingestion_timestamp"), "_source_file", "region", *extra)
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
 def lookup_from_documents(parsed: DataFrame) -> DataFrame:
@@ -200,7 +236,9 @@ def lookup_from_documents(parsed: DataFrame) -> DataFrame:
     arr = F.col("items_arr")
     triples = F.when(F.col("items_state") == "ok", F.transform(arr, lambda x, i: F.struct(
         i.alias("position"), _item_string(x, "$.id").alias("id"),
-        _item_string(x, "$.snippet.title").alias("snippet_title"))))
+        _item_string(x, "$.snippet.title").alias("snippet_title")))).otherwise(F.array(F.struct(
+            F.lit(0).alias("position"), _item_string(F.col("doc"), "$.id").alias("id"),
+            _item_string(F.col("doc"), "$.snippet.title").alias("snippet_title"))))
     loadable = parsed.where(F.col("loadable")).select("region", "file_date", "file_path", triples.alias("items"))
     best = loadable.groupBy("region").agg(F.max(F.struct(
         F.col("file_date").isNotNull().alias("dated"), "file_date", "file_path", "items")).alias("w"))
@@ -210,12 +248,15 @@ def lookup_from_documents(parsed: DataFrame) -> DataFrame:
     return category_lookup(last)
 
 
-def category_lookup(reference: DataFrame) -> DataFrame:
+def category_lookup(reference: DataFrame) -> DataFrame | None:
     """Global id -> name lookup: one row per integer id across all regions,
-    the least title by code point (NULL titles ignored)."""
-    title_col = "snippet_title" if "snippet_title" in reference.columns else "`snippet.title`"
+    the least title by code point (NULL titles ignored). None if the table
+    has no ids or titles."""
+    title = next((c for c in ("snippet.title", "snippet_title") if c in reference.columns), None)
+    if title is None or "id" not in reference.columns:
+        return None
     return (reference
-            .select(C.lenient_long("id").alias("category_id"), F.col(title_col).alias("category_name"))
+            .select(C.lenient_long("id").alias("category_id"), F.col(_quoted(title)).alias("category_name"))
             .where(F.col("category_id").isNotNull())
             .groupBy("category_id").agg(F.min("category_name").alias("category_name")))
 
@@ -238,25 +279,13 @@ def title_conflicts(flat: DataFrame) -> DataFrame:
 def schema_drift(parsed: DataFrame) -> DataFrame:
     """Leaf columns that some but not all loadable files have, with the
     number of files having and lacking each and their first and last dates."""
-    rows = _row_variants(parsed)
-    found = rows.agg(F.schema_of_variant_agg("v").alias("s")).first()["s"]
-    leaves = _leaves(T.DataType.fromDDL(found.replace("OBJECT<", "STRUCT<"))) if found and found.startswith("OBJECT<") else []
-    if not leaves:
-        return parsed.sparkSession.createDataFrame(
-            [], "column_name string, files_with int, files_without int, first_date date, last_date date")
-    per_file = rows.groupBy("file_path", "file_date").agg(
-        *[F.max(F.variant_get(F.col("v"), p, "variant").isNotNull()).alias(f"h{i}") for i, (_, p, _) in enumerate(leaves)])
-    stacked = per_file.select(
-        "file_path", "file_date",
-        F.inline(F.array(*[F.struct(F.lit(n).alias("column_name"), F.col(f"h{i}").alias("has"))
-                           for i, (n, _, _) in enumerate(leaves)])))
+    per_file = item_leaves(_row_variants(parsed)).select("name", "file_path", "file_date").distinct()
     total = parsed.where(F.col("loadable")).count()
-    agg = stacked.groupBy("column_name").agg(
-        F.count_if("has").cast("int").alias("files_with"),
-        F.min(F.when(F.col("has"), F.col("file_date"))).alias("first_date"),
-        F.max(F.when(F.col("has"), F.col("file_date"))).alias("last_date"),
+    agg = per_file.groupBy(F.col("name").alias("column_name")).agg(
+        F.count(F.lit(1)).cast("int").alias("files_with"),
+        F.min("file_date").alias("first_date"),
+        F.max("file_date").alias("last_date"),
     )
     return (agg.withColumn("files_without", (F.lit(total) - F.col("files_with")).cast("int"))
-            .where((F.col("files_with") > 0) & (F.col("files_without") > 0))
+            .where(F.col("files_without") > 0)
             .select("column_name", "files_with", "files_without", "first_date", "last_date"))
-

@@ -1,9 +1,10 @@
 """Category documents -> the Silver reference table and the global lookup.
 
-All files are read in one scan and parsed once. Each region keeps the rows
-of its newest loadable file; bad files are reported in the load manifest
-without stopping the others, and the run fails afterwards if any file
-failed. Writing overwrites only the regions present in the load.
+All files are read in one scan. Each region keeps the rows of its newest
+loadable file; bad files are reported in the load manifest without stopping
+the others, and the run fails afterwards if any file failed. The reference
+table outlives a load: a new one replaces only the regions that it brings,
+and may bring new columns.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendhouse import schemas
 from trendhouse.operators import reference as R
 from trendhouse.runtime import RunFolder, new_run_folder, resolve_now
 from trendhouse.sources import catalog, tables
@@ -31,18 +33,11 @@ def parsed_documents(spark: SparkSession, root: str) -> DataFrame:
     return R.parse_documents(tables.category_files(spark, root))
 
 
-def reference_frame(files: DataFrame, now: datetime | None = None, all_leaves: bool = True) -> DataFrame:
-    """The reference rows (lazy): newest loadable file per region, flattened.
-
-    With `all_leaves` every leaf found in any loadable document becomes a
-    column (one small discovery pass); otherwise only the fixed columns."""
-    parsed = R.parse_documents(files)
-    flat = R.flatten_reference(parsed, None if all_leaves else list(R.FIXED_LEAVES))
-    return R.reference_rows(flat, parsed, resolve_now(now))
-
-
-def reference_rows(spark: SparkSession, root: str, now: datetime | None = None, all_leaves: bool = True) -> DataFrame:
-    return reference_frame(tables.category_files(spark, root), now, all_leaves)
+def reference_rows(spark: SparkSession, root: str, now: datetime | None = None) -> DataFrame:
+    """The reference rows (lazy): newest loadable file per region, flattened to the fixed columns."""
+    files = tables.category_files(spark, root)
+    newest = R.newest_documents(files, R.file_outcomes(R.parse_documents(files)))
+    return R.reference_rows(R.flatten_reference(newest, all_leaves=False), resolve_now(now))
 
 
 def lookup_from_files(files: DataFrame, now: datetime | None = None) -> DataFrame:
@@ -56,38 +51,47 @@ def category_lookup(spark: SparkSession, root: str) -> DataFrame:
     return lookup_from_files(tables.category_files(spark, root))
 
 
-def write_reference(rows: DataFrame, run: RunFolder, table: str | None = REFERENCE_TABLE,
-                    path: str | None = None) -> str:
-    """Overwrite only the regions present in `rows`; accept new columns."""
-    spark = rows.sparkSession
-    path = path or run.path("silver", "clean_reference_data")
-    catalog.overwrite_partitions(rows, path, ("region",))
-    if table:
-        catalog.publish_table(spark, table, path, run.path("catalog"))
-    return path
+def load_reference(files: DataFrame, run: RunFolder, now: datetime | None = None,
+                   table: str | None = REFERENCE_TABLE) -> tuple[str, int]:
+    """Load category documents (file_path, content) into the reference table.
+
+    Returns the folder of the rows loaded and the number of files that
+    failed. What became of each file is written to the run's folder.
+    """
+    spark = files.sparkSession
+    R.file_outcomes(R.parse_documents(files)).write.parquet(run.path("reference_outcomes"))
+    outcomes = spark.read.parquet(run.path("reference_outcomes"))
+    failed = outcomes.where(~F.col("loadable")).count()
+    if failed:
+        log.error("%d category files failed to load; see %s", failed, run.path("reference_outcomes"))
+    known = spark.table(table).columns if table and spark.catalog.tableExists(table) else []
+    rows = R.reference_rows(R.flatten_reference(R.newest_documents(files, outcomes), taken=known), resolve_now(now))
+    path = run.path("silver", "clean_reference_data")
+    catalog.write_partitioned(rows, path, ("region",))
+    if table and not rows.isEmpty():
+        catalog.publish_partitions(spark, table, path, "region", run.path("catalog"))
+    return path, failed
+
+
+def read_reference(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of one load, fixed columns first."""
+    out = catalog.read_evolved(spark, path)
+    extra = [F.col(f"`{c.replace('`', '``')}`") for c in out.columns if c not in schemas.REFERENCE_COLUMNS]
+    return out.select(*schemas.REFERENCE_COLUMNS, *extra)
 
 
 def build_reference(spark: SparkSession, root: str, now: datetime | None = None,
                     run: RunFolder | None = None, fail_on_error: bool = False) -> DataFrame:
-    """Load category documents into the reference table and return it.
+    """Load category documents into the reference table and return the rows loaded.
 
-    Failed files are logged from the manifest; with `fail_on_error` the run
-    raises after writing what loaded.
+    Files that fail do not stop the others; with `fail_on_error` the run
+    raises after loading these.
     """
     run = run or new_run_folder(spark)
-    files = tables.category_files(spark, root)
-    parsed = R.parse_documents(files)
-    failed = parsed.where(F.col("error")).count()
-    if failed:
-        log.error("%d category files failed to load; see the load manifest", failed)
-    rows = R.reference_rows(R.flatten_reference(parsed), parsed, resolve_now(now))
-    path = write_reference(rows, run)
+    path, failed = load_reference(tables.category_files(spark, root), run, now)
     if failed and fail_on_error:
         raise ReferenceLoadError(f"{failed} category files failed to load")
-    out = catalog.read_evolved(spark, path)
-    fixed = ["kind", "etag", "id", "snippet_channelId", "snippet_title", "snippet_assignable",
-             "_ingestion_timestamp", "_source_file", "region"]
-    return out.select(*fixed, *[c for c in out.columns if c not in fixed])
+    return read_reference(spark, path)
 
 
 def validate_reference(spark: SparkSession, root: str) -> DataFrame:
@@ -107,7 +111,7 @@ def load_manifest(spark: SparkSession, root: str) -> DataFrame:
 
 def reference_latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """The file that defines each region's reference rows."""
-    return R.latest_files(parsed_documents(spark, root))
+    return R.latest_files(R.file_outcomes(parsed_documents(spark, root)))
 
 
 def reference_schema_drift(spark: SparkSession, root: str) -> DataFrame:

@@ -81,6 +81,37 @@ def publish_table(spark: SparkSession, name: str, path: str, catalog_location: s
         log.debug("no partitions recovered for %s: %s", name, exc)
 
 
+def _folders(written: DataFrame, column: str) -> dict[str, str]:
+    """The folder of each partition of a written table."""
+    files = written.groupBy(F.col(column).cast("string").alias("value")).agg(F.max("_metadata.file_path").alias("file"))
+    return {r["value"]: r["file"].rsplit("/", 1)[0] for r in files.collect()}  # one row per partition
+
+
+def publish_partitions(spark: SparkSession, name: str, path: str, column: str, catalog_location: str) -> None:
+    """Let the table `name` read the partitions written at `path` from there.
+
+    Its other partitions stay as they are, and columns that it lacks are
+    added: rows of earlier loads have NULL in them. No file is replaced, so
+    running queries finish on the rows that they started with. The first load
+    creates the table.
+    """
+    if not spark.catalog.tableExists(name):
+        publish_table(spark, name, path, catalog_location)
+        return
+    written = read_partitioned(spark, path)
+    known = {c.lower() for c in spark.table(name).columns}
+    added = [f for f in written.schema if f.name.lower() not in known]
+    if added:
+        columns = ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in added)
+        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({columns})")
+    for value, folder in _folders(written, column).items():
+        quoted = value.replace("\\", "\\\\").replace("'", "\\'")
+        partition = f"PARTITION (`{column}` = '{quoted}')"
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partition} LOCATION '{folder}'")
+        spark.sql(f"ALTER TABLE {name} {partition} SET LOCATION '{folder}'")
+    spark.catalog.refreshTable(name)
+
+
 def scan_optional(spark: SparkSession, name: str | None = None, path: str | None = None) -> DataFrame | None:
     """Read a table that may be absent: a missing table is a warning and
     gives None instead of failing the job."""

@@ -50,8 +50,10 @@ def run_reference_stream(spark: SparkSession, src: str, seen_dir: str, table_dir
              .write.mode("append").parquet(manifest_dir))
             regions = batch.select("region").distinct()
             seen = spark.read.parquet(seen_dir).join(regions, "region", "left_semi").select("file_path", "content")
-            parsed = R.parse_documents(seen.distinct())
-            rows = R.reference_rows(R.flatten_reference(parsed), parsed, now)
+            seen = seen.distinct()
+            newest = R.newest_documents(seen, R.file_outcomes(R.parse_documents(seen)))
+            loaded = catalog.scan_optional(spark, path=table_dir)
+            rows = R.reference_rows(R.flatten_reference(newest, taken=loaded.columns if loaded else []), now)
             catalog.overwrite_partitions(rows, table_dir, ("region",))
         finally:
             batch.unpersist()
@@ -61,10 +63,3 @@ def run_reference_stream(spark: SparkSession, src: str, seen_dir: str, table_dir
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
-
-
-def read_reference(spark: SparkSession, table_dir: str) -> DataFrame:
-    out = spark.read.option("mergeSchema", "true").parquet(table_dir)
-    fixed = ["kind", "etag", "id", "snippet_channelId", "snippet_title", "snippet_assignable",
-             "_ingestion_timestamp", "_source_file", "region"]
-    return out.select(*fixed, *sorted(c for c in out.columns if c not in fixed))
