@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -159,6 +160,14 @@ def stamp_audit(df: DataFrame, now: datetime, job_name: str) -> DataFrame:
     })
 
 
-def conformed_observations(csv_raw: DataFrame, api_raw: DataFrame) -> DataFrame:
-    """conform_csv and conform_api, combined with their priorities."""
-    return combine_sources(conform_csv(csv_raw), conform_api(api_raw))
+def is_api(raw: DataFrame) -> bool:
+    """Whether raw rows are API envelopes rather than CSV lines: only these have items."""
+    return "items" in raw.columns
+
+
+def conformed_observations(*sources: DataFrame) -> DataFrame:
+    """Conform raw frames of either shape and combine them with their priorities."""
+    conformed = [tag_source(conform_api(raw), API_PRIORITY) if is_api(raw)
+                 else tag_source(conform_csv(raw).withColumn("snapshot_at", F.lit(None).cast("timestamp")), CSV_PRIORITY)
+                 for raw in sources]
+    return reduce(DataFrame.unionByName, conformed)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -155,24 +156,27 @@ def run_table_checks(df: DataFrame, table: str, rules: Rules | None = None, now:
 def read_failure(spark: SparkSession, table: str, error: str) -> DataFrame:
     """The single failed result of a table that could not be read."""
     row = {c: None for c in schemas.CHECK_RESULT_COLUMNS}
-    row.update({"check": "read_table", "table": table, "passed": False, "message": error[:500]})
+    row.update({"check": "read_table", "table": table, "passed": False, "message": error})
     return spark.createDataFrame([row], schemas.CHECK_RESULT_SCHEMA)
 
 
 def run_checks(spark: SparkSession, tables: dict[str, DataFrame | Exception], rules: Rules | None = None,
                now: datetime | None = None) -> DataFrame:
-    """Check every table without stopping at the first failure; a table that
-    could not be read gives one failed `read_table` result."""
+    """Check every table without stopping at the first failure.
+
+    The checks run here, a few result rows per table, so that a table whose
+    files turn out unreadable halfway gives one failed `read_table` result too.
+    """
     results = []
     for name, df in tables.items():
-        if isinstance(df, Exception):
-            results.append(read_failure(spark, name, str(df)))
-        else:
-            results.append(run_table_checks(df, name, rules, now))
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out
+        try:
+            if isinstance(df, Exception):
+                raise df
+            checked = run_table_checks(df, name, rules, now).collect()
+            results.append(spark.createDataFrame(checked, schemas.CHECK_RESULT_SCHEMA))
+        except Exception as error:
+            results.append(read_failure(spark, name, str(error)))
+    return reduce(DataFrame.unionByName, results)
 
 
 def summarize(results: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from trendhouse.functions import columns as C
 from trendhouse.operators.dedup import best_row_per_key
+from trendhouse.runtime import new_run_folder
 
 # Item leaves with a fixed name and type; any other leaf is appended.
 FIXED_LEAVES = [
@@ -127,17 +128,20 @@ def load_manifest(parsed: DataFrame) -> DataFrame:
     return out.withColumn("run_failed", F.lit(bool(failed)))
 
 
-def _row_variants(parsed: DataFrame) -> DataFrame:
-    """One variant per output row of a loadable file: each item (with its
-    position) or the whole document when it has no `items` key."""
-    loadable = parsed.where(F.col("loadable"))
-    items = (loadable.where(F.col("items_state") == "ok")
-             .select("file_path", "region", "file_date",
-                     F.posexplode("items_arr").alias("position", "v")))
-    docs = (loadable.where(F.col("items_state") == "missing")
-            .select("file_path", "region", "file_date",
-                    F.lit(None).cast("int").alias("position"), F.col("doc").alias("v")))
-    return items.unionByName(docs)
+def document_rows(parsed: DataFrame) -> DataFrame:
+    """One variant `v` per output row of a loadable file: each item (with its
+    position) or the whole document when it has no `items` key.
+
+    The rows are written to a folder of their own and read back, so that the
+    documents are parsed once however often the rows are walked."""
+    spark = parsed.sparkSession
+    items = F.transform("items_arr", lambda x, i: F.struct(i.cast("int").alias("position"), x.alias("v")))
+    document = F.array(F.struct(F.lit(None).cast("int").alias("position"), F.col("doc").alias("v")))
+    rows = parsed.where("loadable").select(
+        "file_path", "region", "file_date", F.inline(F.when(F.col("items_state") == "ok", items).otherwise(document)))
+    path = new_run_folder(spark).path("document_rows")
+    rows.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def _has_keys(v: Column) -> Column:
@@ -184,7 +188,7 @@ def flatten_reference(parsed: DataFrame, all_leaves: bool = True, taken: Iterabl
     """One row per item of every loadable file (or one row per document
     without items), keeping only the last position of an id repeated within a
     file. With `all_leaves`, leaves beyond the fixed ones follow as text."""
-    rows = _row_variants(parsed)
+    rows = document_rows(parsed)
     flat = rows.select("file_path", "region", "position", *[F.try_variant_get("v", p, t.simpleString()).alias(n) for n, p, t in FIXED_LEAVES])
     with_id = flat.where(F.col("id").isNotNull())
     out = best_row_per_key(with_id, ["file_path", "id"], ["position"]).unionByName(flat.where(F.col("id").isNull()))
@@ -279,7 +283,7 @@ def title_conflicts(flat: DataFrame) -> DataFrame:
 def schema_drift(parsed: DataFrame) -> DataFrame:
     """Leaf columns that some but not all loadable files have, with the
     number of files having and lacking each and their first and last dates."""
-    per_file = item_leaves(_row_variants(parsed)).select("name", "file_path", "file_date").distinct()
+    per_file = item_leaves(document_rows(parsed)).select("name", "file_path", "file_date").distinct()
     total = parsed.where(F.col("loadable")).count()
     agg = per_file.groupBy(F.col("name").alias("column_name")).agg(
         F.count(F.lit(1)).cast("int").alias("files_with"),

@@ -68,14 +68,16 @@ def load_reference(files: DataFrame, run: RunFolder, now: datetime | None = None
     rows = R.reference_rows(R.flatten_reference(R.newest_documents(files, outcomes), taken=known), resolve_now(now))
     path = run.path("silver", "clean_reference_data")
     catalog.write_partitioned(rows, path, ("region",))
-    if table and not rows.isEmpty():
+    if table and not outcomes.where("loadable").isEmpty():
         catalog.publish_partitions(spark, table, path, "region", run.path("catalog"))
     return path, failed
 
 
 def read_reference(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of one load, fixed columns first."""
-    out = catalog.read_evolved(spark, path)
+    """The rows of one load, fixed columns first; none if no document loaded."""
+    out = catalog.scan_optional(spark, path=path)
+    if out is None:
+        return spark.createDataFrame([], schemas.REFERENCE_SCHEMA)
     extra = [F.col(f"`{c.replace('`', '``')}`") for c in out.columns if c not in schemas.REFERENCE_COLUMNS]
     return out.select(*schemas.REFERENCE_COLUMNS, *extra)
 
@@ -121,7 +123,7 @@ def reference_schema_drift(spark: SparkSession, root: str) -> DataFrame:
 
 def category_title_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Ids with several titles and titles shared by several ids."""
-    return R.title_conflicts(flatten_reference(spark, root))
+    return R.title_conflicts(R.flatten_reference(parsed_documents(spark, root), all_leaves=False))
 
 
 def landed_paths(spark: SparkSession, root: str) -> DataFrame:

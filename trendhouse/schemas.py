@@ -83,7 +83,11 @@ CHECK_RESULT_SCHEMA = T.StructType([
 CHECK_RESULT_COLUMNS = [f.name for f in CHECK_RESULT_SCHEMA.fields]
 
 # Reference (category) table: fixed leading columns; later leaves append.
-REFERENCE_COLUMNS = [
-    "kind", "etag", "id", "snippet_channelId", "snippet_title", "snippet_assignable",
-    "_ingestion_timestamp", "_source_file", "region",
-]
+REFERENCE_SCHEMA = T.StructType([
+    *(T.StructField(c, T.StringType()) for c in ("kind", "etag", "id", "snippet_channelId", "snippet_title")),
+    T.StructField("snippet_assignable", T.BooleanType()),
+    T.StructField("_ingestion_timestamp", T.TimestampType()),
+    T.StructField("_source_file", T.StringType()),
+    T.StructField("region", T.StringType()),
+])
+REFERENCE_COLUMNS = REFERENCE_SCHEMA.names

@@ -6,15 +6,20 @@ part-file names carry the write job's unique id, so a later landing in the
 same hour never replaces an earlier file. Historical CSV rows land under
 ``region=/source_file=/`` with a header and RFC 4180 quoting, which keeps
 multi-line fields intact.
+
+Raw folders filled by others hold both shapes at different depths below one
+root; `scan_statistics` and `read_documents` find their files by name and take
+partition values from the paths.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trendhouse import schemas
+from trendhouse.functions import columns as C
 
 LANDING_PARTITIONS = ["region", "date", "hour"]
 
@@ -59,3 +64,47 @@ def read_statistics_csv(spark: SparkSession, root: str) -> DataFrame:
     schema = T.StructType(schemas.CSV_SCHEMA.fields + [T.StructField("region", T.StringType()),
                                                        T.StructField("source_file", T.StringType())])
     return spark.read.options(**CSV_OPTIONS).schema(schema).csv(root)
+
+
+# In exports by others, an empty field is NULL and a quoted empty field is empty text.
+EXPORT_OPTIONS = {key: value for key, value in CSV_OPTIONS.items() if key != "nullValue"}
+# Stands for quoted empty fields while the reader turns empty text into NULL.
+_EMPTY = "\0"
+
+
+def _relative_path(root: str) -> Column:
+    """The path of a scanned file below `root`, with its characters unescaped."""
+    # Paths are URIs: only %XX is escaped, so a plus sign is itself.
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    below = root.split(":", 1)[-1].rstrip("/").lstrip("/") + "/"
+    return F.substring(path, F.locate(below, path) + F.lit(len(below)), F.length(path))
+
+
+def _folder_value(path: Column, key: str) -> Column:
+    """The value of a `key=` folder; the writer of such folders escapes special characters once more."""
+    return F.url_decode(F.replace(C.path_segment_value(path, key), F.lit("+"), F.lit("%2B")))
+
+
+def scan_statistics(spark: SparkSession, root: str) -> list[DataFrame]:
+    """The CSV exports and the API documents at any depth below `root`.
+
+    The two frames have the columns of the raw tables; their columns tell
+    which is which.
+    """
+    def files(ending: str):
+        return spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", f"*.{ending}")
+
+    path = _relative_path(root)
+    exports = files("csv").options(**EXPORT_OPTIONS, emptyValue=_EMPTY).schema(schemas.CSV_SCHEMA).csv(root)
+    fields = [F.when(F.col(c) == _EMPTY, "").otherwise(F.col(c)).alias(c) for c in schemas.CSV_FIELDS]
+    envelopes = files("json").option("multiLine", "true").schema(schemas.ENVELOPE_SCHEMA).json(root)
+    return [exports.select(*fields, _folder_value(path, "region").alias("region"), F.substring_index(path, "/", -1).alias("source_file")),
+            envelopes.select(path.alias("file_path"), "*", *(_folder_value(path, c).alias(c) for c in LANDING_PARTITIONS))]
+
+
+def read_documents(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    """Whole JSON documents at any depth below `folder` of `root`: path below `root`, and content."""
+    # As binary files, for the text reader leaves out empty ones.
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json")
+             .load(f"{root.rstrip('/')}/{folder}"))
+    return files.select(_relative_path(root).alias("file_path"), F.col("content").cast("string").alias("content"))
