@@ -72,10 +72,10 @@ EXPORT_OPTIONS = {key: value for key, value in CSV_OPTIONS.items() if key != "nu
 _EMPTY = "\0"
 
 
-def _relative_path(root: str) -> Column:
+def _relative_path(root: str, uri: str = "_metadata.file_path") -> Column:
     """The path of a scanned file below `root`, with its characters unescaped."""
-    # Paths are URIs: only %XX is escaped, so a plus sign is itself.
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    # In a path, a plus sign stands for itself.
+    path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
     below = root.split(":", 1)[-1].rstrip("/").lstrip("/") + "/"
     return F.substring(path, F.locate(below, path) + F.lit(len(below)), F.length(path))
 
@@ -104,7 +104,9 @@ def scan_statistics(spark: SparkSession, root: str) -> list[DataFrame]:
 
 def read_documents(spark: SparkSession, root: str, folder: str) -> DataFrame:
     """Whole JSON documents at any depth below `folder` of `root`: path below `root`, and content."""
-    # As binary files, for the text reader leaves out empty ones.
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json")
              .load(f"{root.rstrip('/')}/{folder}"))
-    return files.select(_relative_path(root).alias("file_path"), F.col("content").cast("string").alias("content"))
+    texts = files.select(_relative_path(root).alias("file_path"), F.col("content").cast("string").alias("content"))
+    # Scans pass over empty files, but the listing names them.
+    listed = spark.createDataFrame([(name,) for name in files.inputFiles()], "uri string").select(_relative_path(root, "uri").alias("file_path"))
+    return texts.unionByName(listed.join(texts.select("file_path"), "file_path", "left_anti").withColumn("content", F.lit("")))
