@@ -3,10 +3,13 @@ fetch attempts."""
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+from trendhouse.functions import columns as C
 
 
 def ingestion_summary(attempts: DataFrame) -> DataFrame:
@@ -45,16 +48,29 @@ def poll_gaps(attempts: DataFrame, responses: DataFrame) -> DataFrame:
     return j.select("ingestion_id", "region", "fetched", files.alias("files"), items.alias("items"), status.alias("status"))
 
 
-def stamp_envelopes(responses: DataFrame, polled_at: datetime, source: str) -> DataFrame:
-    """Turn fetched responses (items, region) of one poll into envelopes ready
-    to land: metadata of the run, and the region, date and hour folders."""
-    region = F.lower(F.trim("region"))
-    polled_at = polled_at.astimezone(timezone.utc)
-    return responses.select(
-        "items",
-        F.struct(F.lit(polled_at.strftime("%Y%m%d_%H%M%S")).alias("ingestion_id"), region.alias("region"),
-                 F.lit(polled_at.isoformat()).alias("ingestion_timestamp"),
-                 F.coalesce(F.array_size("items"), F.lit(0)).cast("bigint").alias("video_count"),
-                 F.lit(source).alias("source")).alias("_pipeline_metadata"),
-        region.alias("region"), F.lit(polled_at.strftime("%Y-%m-%d")).alias("date"),
-        F.lit(polled_at.strftime("%H")).alias("hour"))
+def split_unstampable(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Tell responses that have a region and a readable `fetched_at` from the others."""
+    good = (F.coalesce(C.normalize_region("region"), F.lit("")) != "") & C.parse_utc("fetched_at").isNotNull()
+    return responses.where(good).withColumn("fetched_at", C.parse_utc("fetched_at")), responses.where(~good)
+
+
+def stamp_envelopes(responses: DataFrame, polled_at: datetime | Column, source: str) -> DataFrame:
+    """Turn fetched responses into envelopes ready to land.
+
+    `responses` holds the body's fields and a region, `polled_at` is the time
+    of the poll or each response's own. Adds the metadata of the run, and the
+    values of the region, date and hour folders. Only statistics, whose items
+    are an array, are counted.
+    """
+    at = C.timestamp_literal(polled_at) if isinstance(polled_at, datetime) else polled_at
+    region = C.normalize_region("region")
+    day, hour, run_id = C.ingestion_keys(at)
+    second, fraction = F.date_format(at, "yyyy-MM-dd'T'HH:mm:ss"), F.date_format(at, ".SSSSSS")
+    counted = "items" in responses.columns and isinstance(responses.schema["items"].dataType, ArrayType)
+    count = F.coalesce(F.array_size("items"), F.lit(0)) if counted else F.lit(None)
+    metadata = F.struct(
+        run_id.alias("ingestion_id"), region.alias("region"),
+        F.concat(second, F.when(fraction == ".000000", "").otherwise(fraction), F.lit("+00:00")).alias("ingestion_timestamp"),
+        count.cast("bigint").alias("video_count"), F.lit(source).alias("source"))
+    body = [F.col(f"`{c}`") for c in responses.columns if c not in ("region", "_pipeline_metadata")]
+    return responses.select(*body, metadata.alias("_pipeline_metadata"), region.alias("region"), day.alias("date"), hour.alias("hour"))

@@ -100,6 +100,15 @@ def validate_reference(parsed: DataFrame) -> DataFrame:
     )
 
 
+def document_fields(parsed: DataFrame) -> DataFrame:
+    """Documents that are objects, spread into one VARIANT column per field
+    besides file_path; a missing field is NULL."""
+    fields = F.try_variant_get("doc", "$", "map<string,variant>")
+    objects = parsed.select("file_path", fields.alias("fields")).where("fields IS NOT NULL")
+    names = objects.select(F.explode(F.map_keys("fields")).alias("name")).distinct().collect()
+    return objects.select("file_path", *[F.col("fields")[r["name"]].alias(r["name"]) for r in sorted(names)])
+
+
 def rows_per_file(parsed: DataFrame) -> Column:
     """Rows a loadable file yields after keeping the last of repeated ids:
     distinct non-NULL ids plus items without id; 1 for a document without items."""

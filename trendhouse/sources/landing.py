@@ -24,15 +24,21 @@ from trendhouse.functions import columns as C
 LANDING_PARTITIONS = ["region", "date", "hour"]
 
 
+def _land(documents: DataFrame, root: str, partitions: list[str], **options: str) -> None:
+    """Append each row as a JSON document in a file of its own; nothing is overwritten."""
+    documents.write.mode("append").options(maxRecordsPerFile="1", **options).partitionBy(*partitions).json(root)
+
+
 def land_responses(envelopes: DataFrame, root: str) -> None:
     """Append envelopes (items, _pipeline_metadata, region, date, hour) as
     one JSON document per file; nothing is overwritten."""
-    (envelopes.select("items", "_pipeline_metadata", *LANDING_PARTITIONS)
-     .write.mode("append")
-     .option("maxRecordsPerFile", "1")
-     .option("ignoreNullFields", "false")
-     .partitionBy(*LANDING_PARTITIONS)
-     .json(root))
+    _land(envelopes.select("items", "_pipeline_metadata", *LANDING_PARTITIONS), root, LANDING_PARTITIONS, ignoreNullFields="false")
+
+
+def land_categories(documents: DataFrame, root: str) -> None:
+    """Append category documents by region and date; columns hold their fields
+    as VARIANT, so that a field is missing, null or anything else as fetched."""
+    _land(documents, root, LANDING_PARTITIONS[:2])
 
 
 def read_responses(spark: SparkSession, root: str) -> DataFrame:
