@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendhouse.functions import columns as C
+from trendhouse.runtime import new_run_folder
 
 UNKNOWN_CATEGORY = "Unknown"
 
@@ -55,18 +56,27 @@ def daily_trending(silver: DataFrame, now: datetime) -> DataFrame:
 
 def rank_within(df: DataFrame, by: str, value: str, tiebreak: str, name: str) -> DataFrame:
     """1..n within `by` by `value` descending, ties by `tiebreak` ascending
-    with NULL last; no shared ranks."""
-    w = Window.partitionBy(by).orderBy(F.col(value).desc(), F.col(tiebreak).asc_nulls_last())
-    return df.withColumn(name, F.row_number().over(w).cast("int"))
+    with NULL last; no shared ranks.
+
+    Groups are few and may be large, so no task sorts a whole one: the rows
+    are sorted in ranges, and each range counts on from those before it. They
+    are written in this order, because a repeated sort may cut other ranges.
+    """
+    spark = df.sparkSession
+    path = new_run_folder(spark).path("ranges")
+    order = [F.col(by), F.col(value).desc(), F.col(tiebreak).asc_nulls_last()]
+    df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("__at", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path).withColumn("__range", F.shiftright("__at", 33))
+    ranges = rows.groupBy(F.col(by).alias("__by"), "__range").agg(F.min("__at").alias("__first"), F.count(F.lit(1)).alias("__n"))
+    before = F.sum("__n").over(Window.partitionBy("__by").orderBy("__range")) - F.col("__n")
+    starts = ranges.select("__by", F.col("__range").alias("__of"), (before - F.col("__first") + 1).alias("__shift"))
+    joined = rows.join(starts, (F.col("__range") == F.col("__of")) & F.col(by).eqNullSafe(F.col("__by")))
+    return joined.select(*df.columns, (F.col("__at") + F.col("__shift")).cast("int").alias(name))
 
 
 def channel_analytics(enriched: DataFrame, now: datetime) -> DataFrame:
     """Per (region, channel_title): videos, summed daily views, peaks, span,
-    sorted category names and the view rank within the region.
-
-    The rank window is partitioned by region only, but runs on the
-    aggregated channel rows (one per channel), not on observations.
-    """
+    sorted category names and the view rank within the region."""
     g = enriched.groupBy("region", "channel_title").agg(
         F.count_distinct("video_id").alias("total_videos"),
         F.sum("views").alias("total_views"),
