@@ -6,7 +6,6 @@ The folder holding sf0.001, sf0.01 and sf0.1 comes from TEST_DATA_DIR.
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 
@@ -22,8 +21,6 @@ def data_dir(scale: str) -> str:
 def spark():
     s = get_session("local[4]", app_name="trendhouse-tests", shuffle_partitions=8)
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="trendhouse-tests-"))
     yield s
     s.stop()
 

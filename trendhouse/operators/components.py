@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendhouse.runtime import new_run_folder
+from trendhouse.runtime import RunFolder, new_run_folder
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -37,19 +37,19 @@ def _all_stars(edges: DataFrame) -> bool:
     return nodes.where("links > 1 OR links = 1 AND linked = 1").isEmpty()
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, folder: RunFolder | None = None) -> DataFrame:
     """Return (node, component) for every node of `edges`.
 
     `edges` has two columns of one orderable type; direction, repeats and
     self-loops do not matter, and edges with a null end are ignored. The
     component is its smallest node. A node that has only a self-loop is its
-    own component. Each round's edges are written to the run's folder, so a
+    own component. Each round's edges are written to `folder`, so a
     lost executor costs one round at most.
     """
     spark = edges.sparkSession
     left, right = edges.columns
     edges = edges.select(F.col(left).alias("x"), F.col(right).alias("y")).where("x IS NOT NULL AND y IS NOT NULL")
-    folder = new_run_folder(spark)
+    folder = folder or new_run_folder(spark)
     edges.write.parquet(folder.path("edges"))
     edges = spark.read.parquet(folder.path("edges"))
     stars = edges.where("x != y").select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct()

@@ -20,6 +20,9 @@ from pyspark.sql import SparkSession
 # default keeps reruns and backfills reproducible.
 DEFAULT_NOW = datetime(2024, 4, 1, 0, 0, 0, tzinfo=timezone.utc)
 
+# The temporary folder of local sessions without a shared one.
+_local_root: str | None = None
+
 DEFAULT_JOB_NAME = "daily_statistics"
 LEGACY_JOB_NAME_DEFAULT = "daily_statistics_lenient"
 
@@ -67,9 +70,9 @@ def prepare_session(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by spark.checkpoint.dir.
 
-    When unset, a local-mode session gets a fresh temporary folder (and it is
-    recorded as the checkpoint dir); on a cluster this is an error, because
-    a machine-local folder is not visible to executors.
+    When unset, local-mode sessions of this process share a fresh temporary
+    folder; on a cluster this is an error, because a machine-local folder is
+    not visible to executors.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -80,10 +83,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-    root = tempfile.mkdtemp(prefix="trendhouse-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    global _local_root
+    _local_root = _local_root or tempfile.mkdtemp(prefix="trendhouse-")
+    spark.sparkContext.setCheckpointDir(_local_root)
+    return _local_root
 
 
 @dataclass
@@ -100,6 +103,15 @@ class RunFolder:
     def path(self, *parts: str) -> str:
         return "/".join([self.base, *parts])
 
+    def within(self, name: str) -> RunFolder:
+        """A folder inside this one for a step that wants its own."""
+        return RunFolder(self.root, f"{self.run_id}/{name}")
+
+    def remove(self, spark: SparkSession) -> None:
+        """Delete what the run wrote here, once nothing reads it any more."""
+        base = spark._jvm.org.apache.hadoop.fs.Path(self.base)
+        base.getFileSystem(spark._jsc.hadoopConfiguration()).delete(base, True)
+
 
 def new_run_folder(spark: SparkSession) -> RunFolder:
     return RunFolder(checkpoint_root(spark))
