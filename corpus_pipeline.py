@@ -3,12 +3,18 @@
 Each stage reads all that the stage before kept. Its result is written as
 Parquet below the shared folder of spark.checkpoint.dir and read again, so a
 lost executor repeats part of one stage only.
+
+All stages take an empty table. A null text is empty, and a document without
+20 words goes at the first stage. Rows that repeat a doc_id are judged by their
+own text there; later stages drop them together. Of equal or nearly equal
+documents the smallest doc_id stays.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,27 +45,44 @@ def _without(docs: DataFrame, found: DataFrame) -> DataFrame:
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 
+def _frees_disk(stage: Callable[[SparkSession, DataFrame, str], DataFrame]) -> Callable[[SparkSession, DataFrame, str], DataFrame]:
+    """Let each query of a stage delete its shuffle files when it ends, since no other one reads them."""
+    @wraps(stage)
+    def started(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+        spark.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+        return stage(spark, docs, folder)
+    return started
+
+
+@_frees_disk
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Reject poor documents, and cut lines from the others that their host repeats."""
     return _with_text(apply_quality_rules(docs).where("kept"), docs, "clean_text")
 
 
+@_frees_disk
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
-    return _without(docs, near_duplicate_groups(docs).where("component_id < doc_id"))
+    scratch = new_run_folder(spark)
+    kept = _without(docs, near_duplicate_groups(docs, scratch=scratch).where("component_id < doc_id"))
+    scratch.remove(spark)
+    return kept
 
 
+@_frees_disk
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
     return _without(docs, benchmark_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet")))
 
 
+@_frees_disk
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep every document, with its secrets masked."""
     found = find_secrets(docs).withColumn("safe_text", masked(F.col("text"), F.col("spans")))
     return _with_text(found, docs, "safe_text")
 
 
+@_frees_disk
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document, with the length of the text that they decode to."""
     encoded = encode_and_decode(docs, os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))

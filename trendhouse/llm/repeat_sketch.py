@@ -82,8 +82,9 @@ def repeated_hashes(rows: DataFrame, hashes_of: Callable[[pa.RecordBatch], Itera
               .repartition("slice")
               .mapInArrow(merge, "slice int, bits binary"))
     sketch = np.zeros((ROWS << (row_bits - SLICE_BITS), 2**SLICE_BITS // 8), dtype=np.uint8)
-    for row in merged.toLocalIterator():  # at most one row per slice: a fixed number
-        sketch[row["slice"]] = np.frombuffer(row["bits"], np.uint8)
+    slices = merged.toArrow()  # at most one row per slice: a fixed number
+    for number, bits in zip(slices["slice"].to_pylist(), slices["bits"], strict=True):
+        sketch[number] = np.frombuffer(bits.as_buffer(), np.uint8)
     return sketch.reshape(-1)
 
 

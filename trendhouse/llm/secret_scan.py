@@ -17,6 +17,8 @@ from re import _parser
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendhouse.runtime import new_run_folder
+
 MASK = "[secret]"
 
 
@@ -140,12 +142,17 @@ def find_secrets(docs: DataFrame, text_col: str = "text", rules: tuple[Rule, ...
     start and then by rule. Spans of different rules may overlap. Repeated
     rows give repeated results.
     """
-    texts = (docs.select(F.struct("*").alias("row"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-             .withColumn("text_hash", F.xxhash64("text")))
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64(text).alias("text_hash"))
     trigrams = sorted({t for rule in rules for held in mandatory_trigrams(rule.pattern) for t in held})
-    searched = texts
     if trigrams:
-        searched = texts.join(candidate_rules(trigram_index(texts, trigrams), rules), "text_hash", "left")
+        # Written first, so that the planner knows their size: the texts stay
+        # where they are unless the candidates are too many to send to every task.
+        path = new_run_folder(docs.sparkSession).path("candidates")
+        index = trigram_index(docs.select(text.alias("text"), F.xxhash64(text).alias("text_hash")), trigrams)
+        candidate_rules(index, rules).write.parquet(path)
+        rows = rows.join(docs.sparkSession.read.parquet(path), "text_hash", "left")
+    searched = rows.withColumn("text", F.coalesce(F.col("row")[text_col], F.lit("")))
     found = [F.when(F.array_contains("rules", rule.name), _spans(rule, i)).otherwise(F.array().cast(SPAN))
              if mandatory_trigrams(rule.pattern)
              else F.when(F.col("text").rlike(rule.pattern), _spans(rule, i)).otherwise(F.array().cast(SPAN))

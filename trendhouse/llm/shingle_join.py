@@ -32,7 +32,7 @@ from trendhouse.llm import repeat_sketch
 from trendhouse.llm.word_hashes import (Texts, find_words, hash_windows, hash_words, lower_ascii, mix, text_blocks,
                                         window_starts)
 from trendhouse.operators.components import connected_components
-from trendhouse.runtime import new_run_folder
+from trendhouse.runtime import RunFolder, new_run_folder
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
@@ -200,16 +200,18 @@ def search_tasks(members: DataFrame) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                          shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
+                          shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT,
+                          scratch: RunFolder | None = None) -> DataFrame:
     """Return (id, n_shingles, component_id), one row for each row of `docs`.
 
     The component is named by its smallest id. A text of fewer words than a
     shingle is one shingle; without words, or null, it has none and links with
     nothing, so that its component is its own id. Rows that repeat an id each
-    count as a document. Other columns of `docs` are ignored.
+    count as a document. Other columns of `docs` are ignored. The result reads
+    what the steps before it wrote to `scratch`.
     """
     spark = docs.sparkSession
-    folder = new_run_folder(spark)
+    folder = scratch or new_run_folder(spark)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
 
@@ -257,11 +259,16 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
             .withColumn("place", F.row_number().over(longest_first))
             .where((F.col("place") > F.col("family") % SPARE_LIMIT) & (F.col("set") > F.col("low")))
             .select("set", "low").distinct())
-    groups = connected_components(ties).withColumnRenamed("node", "set")
+    groups = connected_components(ties, folder.within("ties")).withColumnRenamed("node", "set")
 
     candidates = sets.where("text IS NOT NULL")
     members = candidates.select("set", "n_shingles").distinct().join(groups, "set")
-    dealt = candidates.groupBy("set").agg(F.first("text").alias("text")).join(search_tasks(members), "set")
+    # Most candidates share no rare part after all. Which ones do is written
+    # first, so that only their texts move.
+    search_tasks(members).write.parquet(folder.path("searches"))
+    searches = spark.read.parquet(folder.path("searches"))
+    tied = candidates.join(searches.select("set").distinct(), "set", "left_semi")
+    dealt = tied.groupBy("set").agg(F.first("text").alias("text")).join(searches, "set")
 
     def search(table: pa.Table) -> pa.Table:
         shingles, bounds = [], [np.zeros(1, np.int64)]
@@ -274,7 +281,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     links = dealt.groupBy("component", "low", "high").applyInArrow(search, "set long, head long")
 
-    linked = connected_components(links.where("set != head"))
+    linked = connected_components(links.where("set != head"), folder.within("links"))
     labelled = (sets.select("id", "n_shingles", "set")
                 .join(linked.withColumnRenamed("node", "set"), "set", "left")
                 .withColumn("label", F.coalesce("component", "set")))
