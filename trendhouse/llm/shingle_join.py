@@ -65,6 +65,12 @@ def shingle_sets(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles, np.searchsorted(text, np.arange(len(texts.offsets)))
 
 
+def set_hashes(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """A hash of each set, whatever the order of its shingles."""
+    sums = np.append(np.uint64(0), np.cumsum(mix(shingles + np.uint64(3)), dtype=np.uint64))
+    return mix((sums[bounds[1:]] - sums[bounds[:-1]]) + np.diff(bounds).astype(np.uint64)).view(np.int64)
+
+
 def _size_classes(largest: int) -> np.ndarray:
     """Lower bounds of the size classes, up to above `largest`."""
     bounds = [1]
@@ -222,13 +228,18 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     sketch = spark.sparkContext.broadcast(repeat_sketch.repeated_hashes(texts.select("text"), parts_of))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent: set[int] = set()  # of copies in one task, the first shows the parts
         for batch in batches:
             for first, end, block in text_blocks(batch["text"]):
                 shingles, bounds = shingle_sets(block, shingle_words)
-                sizes = np.diff(bounds)
-                sums = np.append(np.uint64(0), np.cumsum(mix(shingles + np.uint64(3)), dtype=np.uint64))
-                sets = mix((sums[bounds[1:]] - sums[bounds[:-1]]) + sizes.astype(np.uint64))
+                sets = set_hashes(shingles, bounds)
+                new = np.zeros(end - first, dtype=bool)
+                new[np.unique(sets, return_index=True)[1]] = True
+                new &= np.array([s not in sent for s in sets.tolist()], dtype=bool)
+                sent.update(sets[new].tolist())
                 parts, owners, families = part_hashes(shingles, bounds, min_percent)
+                found = new[owners]
+                parts, owners, families = parts[found], owners[found], families[found]
                 found = repeat_sketch.may_repeat(sketch.value, parts)
                 parts, owners, families = parts[found], owners[found], families[found]
                 # A set and class with no more than the spare parts links with nothing.
@@ -238,37 +249,33 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
                 order = np.argsort(owners, kind="stable")
                 ends = pa.array(np.searchsorted(owners[order], np.arange(end - first + 1)).astype(np.int32))
                 lists = [pa.ListArray.from_arrays(ends, pa.array(x[order])) for x in (parts.view(np.int64), families)]
-                candidate = np.zeros(end - first, dtype=bool)
-                candidate[owners] = True
-                text = batch["text"].slice(first, end - first).take(pa.array(np.arange(end - first), mask=~candidate))
                 yield pa.RecordBatch.from_arrays(
-                    [batch["id"].slice(first, end - first), pa.array(sizes.astype(np.int64)),
-                     pa.array(sets.view(np.int64)), *lists, text],
-                    ["id", "n_shingles", "set", "part", "family", "text"])
+                    [batch["id"].slice(first, end - first), pa.array(np.diff(bounds).astype(np.int64)), pa.array(sets), *lists],
+                    ["id", "n_shingles", "set", "part", "family"])
 
-    (texts.mapInArrow(describe, f"id {id_type}, n_shingles long, set long, part array<long>, family array<int>, text string")
+    (texts.mapInArrow(describe, f"id {id_type}, n_shingles long, set long, part array<long>, family array<int>")
      .write.parquet(folder.path("sets")))
     sketch.destroy()
     sets = spark.read.parquet(folder.path("sets"))
 
+    # A set may come from several tasks; its parts share a place then.
     holders = W.partitionBy("part")
     longest_first = W.partitionBy("set", "family").orderBy(F.desc("n_sets"), F.desc("part"))
-    ties = (sets.where("text IS NOT NULL").groupBy("set").agg(F.first(F.arrays_zip("part", "family")).alias("parts"))
-            .select("set", F.inline("parts"))
-            .withColumns({"n_sets": F.count("*").over(holders), "low": F.min("set").over(holders)}).where("n_sets > 1")
-            .withColumn("place", F.row_number().over(longest_first))
+    ties = (sets.select("set", F.inline(F.arrays_zip("part", "family")))
+            .withColumns({"n_sets": F.count("*").over(holders), "low": F.min("set").over(holders), "high": F.max("set").over(holders)})
+            .where("low < high").drop("high")
+            .withColumn("place", F.dense_rank().over(longest_first))
             .where((F.col("place") > F.col("family") % SPARE_LIMIT) & (F.col("set") > F.col("low")))
             .select("set", "low").distinct())
     groups = connected_components(ties, folder.within("ties")).withColumnRenamed("node", "set")
 
-    candidates = sets.where("text IS NOT NULL")
-    members = candidates.select("set", "n_shingles").distinct().join(groups, "set")
-    # Most candidates share no rare part after all. Which ones do is written
-    # first, so that only their texts move.
-    search_tasks(members).write.parquet(folder.path("searches"))
+    # One text of each tied set is searched. Which ones these are is written
+    # first: while they are few, the other texts stay where they are.
+    members = sets.groupBy("set", "n_shingles").agg(F.min("id").alias("id")).join(groups, "set")
+    searches = search_tasks(members.drop("id")).join(members.select("set", F.col("id").alias("of_id")), "set")
+    searches.write.parquet(folder.path("searches"))
     searches = spark.read.parquet(folder.path("searches"))
-    tied = candidates.join(searches.select("set").distinct(), "set", "left_semi")
-    dealt = tied.groupBy("set").agg(F.first("text").alias("text")).join(searches, "set")
+    dealt = texts.join(searches, F.col("id").eqNullSafe(F.col("of_id"))).select("set", "text", "component", "low", "high")
 
     def search(table: pa.Table) -> pa.Table:
         shingles, bounds = [], [np.zeros(1, np.int64)]
@@ -276,8 +283,11 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
             found, at = shingle_sets(block, shingle_words)
             shingles.append(found)
             bounds.append(at[1:] + bounds[-1][-1])
-        heads = find_links(np.concatenate(shingles), np.concatenate(bounds), min_percent)
-        return pa.table({"set": table["set"], "head": _smallest_member(table["set"].to_numpy(), heads)})
+        shingles, bounds = np.concatenate(shingles), np.concatenate(bounds)
+        heads = find_links(shingles, bounds, min_percent)
+        # Where rows repeat an id, the text may be another one than the set's.
+        sets = set_hashes(shingles, bounds)
+        return pa.table({"set": sets, "head": _smallest_member(sets, heads)})
 
     links = dealt.groupBy("component", "low", "high").applyInArrow(search, "set long, head long")
 
