@@ -4,9 +4,8 @@ Two documents link when the Jaccard similarity of their sets of distinct
 n-word shingles reaches a threshold. The join is exact and runs in four steps:
 
 1. Each set is cut into parts by shingle hash, so many that two linked sets
-   must have several equal parts (their differences cannot touch all). A
-   count-min sketch of all parts drops those that occur once, and with them
-   the sets that have too few others.
+   must have several equal parts (their differences cannot touch all). Only
+   hashes of parts move, a fixed number of bytes for each byte of text.
 2. Sets that share one of their rarer parts are tied together, which gives
    groups of candidates without listing any pairs.
 3. Inside a group, a T-occurrence search finds the links: a set must occur in
@@ -28,7 +27,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from trendhouse.llm import repeat_sketch
 from trendhouse.llm.word_hashes import (Texts, find_words, hash_windows, hash_words, lower_ascii, mix, text_blocks,
                                         window_starts)
 from trendhouse.operators.components import connected_components
@@ -221,47 +219,37 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
 
-    def parts_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        for _, _, block in text_blocks(batch["text"]):
-            yield part_hashes(*shingle_sets(block, shingle_words), min_percent)[0]
-
-    sketch = spark.sparkContext.broadcast(repeat_sketch.repeated_hashes(texts.select("text"), parts_of))
-
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sent: set[int] = set()  # of copies in one task, the first shows the parts
         for batch in batches:
             for first, end, block in text_blocks(batch["text"]):
                 shingles, bounds = shingle_sets(block, shingle_words)
-                sets = set_hashes(shingles, bounds)
-                new = np.zeros(end - first, dtype=bool)
-                new[np.unique(sets, return_index=True)[1]] = True
-                new &= np.array([s not in sent for s in sets.tolist()], dtype=bool)
-                sent.update(sets[new].tolist())
+                yield pa.RecordBatch.from_arrays(
+                    [batch["id"].slice(first, end - first), pa.array(np.diff(bounds).astype(np.int64)), pa.array(set_hashes(shingles, bounds))],
+                    ["id", "n_shingles", "set"])
+
+    def parts_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent: set[int] = set()  # of copies in one task, only the first sends its parts
+        for batch in batches:
+            for _, _, block in text_blocks(batch["text"]):
+                shingles, bounds = shingle_sets(block, shingle_words)
+                hashes = set_hashes(shingles, bounds)
+                new = np.zeros(len(hashes), dtype=bool)
+                new[np.unique(hashes, return_index=True)[1]] = True
+                new &= np.array([h not in sent for h in hashes.tolist()], dtype=bool)
+                sent.update(hashes[new].tolist())
                 parts, owners, families = part_hashes(shingles, bounds, min_percent)
                 found = new[owners]
-                parts, owners, families = parts[found], owners[found], families[found]
-                found = repeat_sketch.may_repeat(sketch.value, parts)
-                parts, owners, families = parts[found], owners[found], families[found]
-                # A set and class with no more than the spare parts links with nothing.
-                _, group, count = np.unique(owners << 40 | families, return_inverse=True, return_counts=True)
-                found = count[group] > families % SPARE_LIMIT
-                parts, owners, families = parts[found], owners[found], families[found]
-                order = np.argsort(owners, kind="stable")
-                ends = pa.array(np.searchsorted(owners[order], np.arange(end - first + 1)).astype(np.int32))
-                lists = [pa.ListArray.from_arrays(ends, pa.array(x[order])) for x in (parts.view(np.int64), families)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch["id"].slice(first, end - first), pa.array(np.diff(bounds).astype(np.int64)), pa.array(sets), *lists],
-                    ["id", "n_shingles", "set", "part", "family"])
+                    [pa.array(hashes[owners[found]]), pa.array(parts[found].view(np.int64)), pa.array(families[found])],
+                    ["set", "part", "family"])
 
-    (texts.mapInArrow(describe, f"id {id_type}, n_shingles long, set long, part array<long>, family array<int>")
-     .write.parquet(folder.path("sets")))
-    sketch.destroy()
+    texts.mapInArrow(describe, f"id {id_type}, n_shingles long, set long").write.parquet(folder.path("sets"))
     sets = spark.read.parquet(folder.path("sets"))
 
     # A set may come from several tasks; its parts share a place then.
     holders = W.partitionBy("part")
     longest_first = W.partitionBy("set", "family").orderBy(F.desc("n_sets"), F.desc("part"))
-    ties = (sets.select("set", F.inline(F.arrays_zip("part", "family")))
+    ties = (texts.select("text").mapInArrow(parts_of, "set long, part long, family int")
             .withColumns({"n_sets": F.count("*").over(holders), "low": F.min("set").over(holders), "high": F.max("set").over(holders)})
             .where("low < high").drop("high")
             .withColumn("place", F.dense_rank().over(longest_first))
