@@ -42,6 +42,8 @@ PROBED = 100
 CLASS_RATIO = 1.3
 # A size class and its spare number are sent as class * SPARE_LIMIT + spare.
 SPARE_LIMIT = 2**22
+# Up to this many rows, of five numbers each, the list of texts to search goes to every task.
+SENT_ROWS = 500_000
 
 
 def shingle_sets(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -257,13 +259,14 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
             .select("set", "low").distinct())
     groups = connected_components(ties, folder.within("ties")).withColumnRenamed("node", "set")
 
-    # One text of each tied set is searched. Which ones these are is written
-    # first: while they are few, the other texts stay where they are.
+    # One text of each tied set is searched. While these are few, the other
+    # texts stay where they are; beyond that, a join moves each text once.
     members = sets.groupBy("set", "n_shingles").agg(F.min("id").alias("id")).join(groups, "set")
     searches = search_tasks(members.drop("id")).join(members.select("set", F.col("id").alias("of_id")), "set")
     searches.write.parquet(folder.path("searches"))
     searches = spark.read.parquet(folder.path("searches"))
-    dealt = texts.join(searches, F.col("id").eqNullSafe(F.col("of_id"))).select("set", "text", "component", "low", "high")
+    listed = F.broadcast(searches) if searches.count() <= SENT_ROWS else searches
+    dealt = texts.join(listed, F.col("id").eqNullSafe(F.col("of_id"))).select("set", "text", "component", "low", "high")
 
     def search(table: pa.Table) -> pa.Table:
         shingles, bounds = [], [np.zeros(1, np.int64)]
