@@ -5,8 +5,11 @@ Nodes that share a path share a role on the page, so text length and
 punctuation are averaged per path. Both ratios are smoothed over the page in
 reading order and multiplied; paths that score above the page's spread are
 content. The element that holds the content paths gives the article: all its
-blocks count, the short ones too. Menus, forms, adverts, comments and the like
-never count.
+blocks count, the short ones too.
+
+Menus, footers and reader comments never count. Names such as "sidebar" and
+forms only raise a suspicion: such an element goes unless the content lies in
+it. Lists and boxes of links go without any name if their paths score low.
 """
 
 from __future__ import annotations
@@ -29,6 +32,7 @@ _MARKUP = re.compile(
     r"|<[a-z][^<>]*\Z", re.DOTALL | re.IGNORECASE)
 _NAMES = re.compile(r"(?:\b(?:class|id|role)\s*=\s*)(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.IGNORECASE)
+_CLOSED = re.compile(r"(?:^|[\s\"'])/$")
 _PUNCTUATION = re.compile(r"[.,;:!?…。、，！？；：¿¡]")
 
 # Elements without content.
@@ -37,16 +41,20 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 INLINE = set("""a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rb rt rp
 s samp small span strike strong sub sup time tt u var wbr""".split())
 # Elements that never hold the article's text.
-ASIDE = set("nav footer aside form button select option menu dialog head object canvas audio video".split())
-# Words in class, id or role that mark such elements.
+ASIDE = set("nav footer aside button select option menu dialog head object canvas audio video".split())
+# Words in class, id or role of reader comments, which read like an article.
+COMMENT_NAMES = set("comment comments disqus replies respond reply".split())
+# Words in class, id or role of other elements beside the article.
 ASIDE_NAMES = set("""ad ads adv advert adverts advertisement advertising banner sponsor sponsored promo promotion
 nav navbar navigation menu breadcrumb breadcrumbs sidebar side aside footer masthead topbar toolbar pagination pager
-comment comments disqus replies respond reply cookie cookies consent gdpr notice notices alert popup modal overlay
+cookie cookies consent gdpr notice notices alert popup modal overlay
 newsletter subscribe subscription signup login share sharing social related recommended search widget skip
 complementary contentinfo""".split())
 # An opening tag that ends an open element of these kinds.
 _ENDS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
          "th": {"td", "th"}, "option": {"option"}}
+# Names that tell what an element has or lacks, such as "no-sidebar", not what it is.
+_STATE = re.compile(r"(?<!\S)(?:no|has|with|without)[-_]\S*", re.IGNORECASE)
 _HOLDERS = {"ul", "ol", "dl", "table", "div", "article", "section", "main", "body", "blockquote"}
 
 
@@ -56,6 +64,13 @@ class _Block:
 
     path: tuple[tuple[str, int], ...]
     text: str
+    is_link: bool  # all of the text lies in links
+
+
+def _names(attributes: str) -> set[str]:
+    """The words in class, id and role."""
+    names = _STATE.sub("", " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)))
+    return set(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", names).lower()))
 
 
 def _is_aside(tag: str, attributes: str, inside: list[tuple[str, int]]) -> bool:
@@ -63,29 +78,41 @@ def _is_aside(tag: str, attributes: str, inside: list[tuple[str, int]]) -> bool:
         return True
     if tag in ("html", "body", "article", "main") or not attributes:
         return False
-    if _HIDDEN.search(attributes):
-        return True
-    names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes))
-    return any(word in ASIDE_NAMES for word in re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", names).lower()))
+    return bool(_HIDDEN.search(attributes)) or not COMMENT_NAMES.isdisjoint(_names(attributes))
+
+
+def _is_suspect(tag: str, attributes: str) -> bool:
+    if tag in ("html", "body", "article", "main"):
+        return False
+    return tag == "form" or bool(attributes) and not ASIDE_NAMES.isdisjoint(_names(attributes))
 
 
-def _read_blocks(html: str) -> list[_Block]:
-    """The page's text blocks in order, without those of aside elements."""
+def _read_blocks(html: str) -> tuple[list[_Block], set[tuple[str, int]]]:
+    """The page's text blocks in order, without those of aside elements, and the suspect elements."""
     blocks: list[_Block] = []
+    suspects: set[tuple[str, int]] = set()
     stack: list[tuple[str, int]] = []
     aside_at: int | None = None  # depth of the aside element that is open
     pieces: list[str] = []
+    outside_links = False  # whether the open block has text outside links
     number = at = 0
 
+    def add(text: str) -> None:
+        nonlocal outside_links
+        pieces.append(text)
+        outside_links = outside_links or not text.isspace() and text != "" and all(t != "a" for t, _ in stack)
+
     def end_block() -> None:
+        nonlocal outside_links
         text = " ".join(unescape("".join(pieces)).split())
         if text:
-            blocks.append(_Block(tuple(e for e in stack if e[0] not in INLINE), text))
+            blocks.append(_Block(tuple(e for e in stack if e[0] not in INLINE), text, not outside_links))
         pieces.clear()
+        outside_links = False
 
     for markup in _MARKUP.finditer(html):
         if aside_at is None:
-            pieces.append(html[at:markup.start()])
+            add(html[at:markup.start()])
         at = markup.end()
         tag = (markup["tag"] or "").lower()
         if not tag:
@@ -115,20 +142,22 @@ def _read_blocks(html: str) -> list[_Block]:
             if aside_at is None and _is_aside(tag, markup["attributes"], stack):
                 end_block()
                 aside_at = len(stack)
-            if not markup["attributes"].endswith("/") or tag in ("div", "p"):
+            elif aside_at is None and tag not in INLINE and _is_suspect(tag, markup["attributes"]):
+                suspects.add((tag, number))
+            if not _CLOSED.search(markup["attributes"]) or tag in ("div", "p"):
                 stack.append((tag, number))
         if aside_at is not None and len(stack) <= aside_at:
             aside_at = None
     if aside_at is None:
-        pieces.append(html[at:])
+        add(html[at:])
         end_block()
-    return blocks
+    return blocks, suspects
 
 
-def _path_scores(blocks: list[_Block]) -> np.ndarray:
-    """Each block's fused score: smoothed text ratio times smoothed punctuation ratio of its path."""
+def _path_scores(blocks: list[_Block]) -> tuple[np.ndarray, np.ndarray]:
+    """Each block's fused score, text ratio times punctuation ratio of its path: smoothed over the page, and as it is."""
     paths: dict[tuple[str, ...], int] = {}
-    path_of = np.array([paths.setdefault(tuple(t for t, _ in b.path), len(paths)) for b in blocks])
+    path_of = np.array([paths.setdefault((*(t for t, _ in b.path), "a" * b.is_link), len(paths)) for b in blocks])
     count = np.bincount(path_of)
     length = np.bincount(path_of, [len(b.text) for b in blocks]) / count
     punctuation = np.bincount(path_of, [len(_PUNCTUATION.findall(b.text)) for b in blocks]) / count
@@ -139,15 +168,61 @@ def _path_scores(blocks: list[_Block]) -> np.ndarray:
         return np.convolve(ratio[path_of], weights)[2:-2] / around
 
     score = smooth(length) * smooth(punctuation + 0.1)
-    return (np.bincount(path_of, score) / count)[path_of]
+    return (np.bincount(path_of, score) / count)[path_of], (length * (punctuation + 0.1))[path_of]
+
+
+def _around_content(blocks: list[_Block], is_content: np.ndarray, suspects: set[tuple[str, int]]) -> set[tuple[str, int]]:
+    """The suspect elements that hold the page's content, so that they are no asides."""
+    free = 0
+    marked: dict[tuple[tuple[str, int], ...], int] = {}  # path of an article -> its content
+    own: dict[tuple[str, int], list[int]] = {}  # innermost suspect -> content and its number of blocks
+    around: dict[tuple[str, int], set[tuple[str, int]]] = {}
+    for block, counts in zip(blocks, is_content, strict=True):
+        inner = [i for i, e in enumerate(block.path) if e in suspects]
+        article = next((i for i, (tag, _) in enumerate(block.path) if tag in ("article", "main")), None)
+        if article is not None:
+            if not inner or inner[0] > article:
+                return set()  # an article stands outside of them
+            path = block.path[:article]
+            marked[path] = marked.get(path, 0) + len(block.text) * bool(counts)
+        elif not inner:
+            free += len(block.text) * bool(counts)
+        elif counts:
+            element = block.path[inner[-1]]
+            around[element] = suspects.intersection(block.path)
+            size = own.setdefault(element, [0, 0])
+            size[0] += len(block.text)
+            size[1] += 1
+    if marked:
+        return suspects.intersection(max(marked, key=marked.__getitem__))
+    largest = max(own, key=own.__getitem__, default=None)
+    # One block of text may be a notice or an advert on a page without an article.
+    return around[largest] if largest and own[largest][0] > free and own[largest][1] > 1 else set()
+
+
+def _link_boxes(blocks: list[_Block], is_content: np.ndarray) -> set[tuple[str, int]]:
+    """Elements that hold links only, none of them content by its own path: menus, adverts and the like."""
+    seen: dict[tuple[str, int], bool] = {}
+    for block, counts in zip(blocks, is_content, strict=True):
+        for element in block.path:
+            if element[0] in _HOLDERS:
+                seen[element] = seen.get(element, True) and block.is_link and not counts
+    return {element for element, only_links in seen.items() if only_links}
 
 
 def extract_main_text(html: str) -> str:
     """The article's blocks joined by line breaks; empty if the page has none."""
-    blocks = _read_blocks(html)
+    blocks, suspects = _read_blocks(html)
     if not blocks:
         return ""
-    scores = _path_scores(blocks)
+    scores, own_scores = _path_scores(blocks)
+    enough = min(scores.std(), scores.max())
+    asides = suspects - _around_content(blocks, scores >= enough, suspects) | _link_boxes(blocks, own_scores >= enough)
+    kept = [i for i, b in enumerate(blocks) if asides.isdisjoint(b.path)]
+    if not kept:
+        return ""
+    blocks = [blocks[i] for i in kept]
+    scores, _ = _path_scores(blocks)
     content = [b for b, s in zip(blocks, scores, strict=True) if s >= min(scores.std(), scores.max())]
     # The article is the innermost element around most of the content text.
     inside: dict[tuple[str, int], int] = {}
