@@ -18,7 +18,7 @@ from collections.abc import Iterator
 from itertools import product
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructType
 
@@ -60,6 +60,16 @@ def _open_turn(role: str) -> str:
     return f"<|{role}|>\n"
 
 
+def escape_marks(text: Column | str) -> Column:
+    """The text with a backslash, or one more, in each `<|`, so that it holds no mark of a turn."""
+    return F.regexp_replace(text, r"<(\\*\|)", r"<\\$1")
+
+
+def unescape_marks(text: Column | str) -> Column:
+    """The text as it was before `escape_marks`."""
+    return F.regexp_replace(text, r"<\\(\\*\|)", "<$1")
+
+
 def _plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Backward pass: `plan` gets the number of the best step for each state, `after` the number of later turns."""
     key, cost, after = object(), _END, 0
@@ -123,7 +133,9 @@ def repair_roles(turns: DataFrame, conversation_col: str = "conv_id", turn_col:
     in the conversation from 0, action (keep, relabel or merge), new_role, the
     roles of empty turns inserted before and after it, cost, and rendered.
     Joined by position, a conversation's rendered pieces are its training
-    text; they stay apart because one conversation may have any length.
+    text; they stay apart because one conversation may have any length. No
+    text can open or close a turn: marks inside texts are escaped, and
+    `unescape_marks` takes that back.
 
     Turns sort by turn number, nulls last, then by role and text. An unknown
     or null role takes any role at no cost, and a null text is empty. Rows
@@ -134,7 +146,7 @@ def repair_roles(turns: DataFrame, conversation_col: str = "conv_id", turn_col:
     named = F.coalesce(*(F.when(role == other, own) for other, own in ALIASES.items()), role)
     rows = turns.select(
         F.struct("*").alias("row"), F.coalesce(F.col(conversation_col).cast("string"), F.lit("")).alias("key"),
-        F.when(named.isin(*ROLES), named).alias("role"), F.coalesce(text_col, F.lit("")).alias("text"),
+        F.when(named.isin(*ROLES), named).alias("role"), escape_marks(F.coalesce(text_col, F.lit(""))).alias("text"),
         F.col(turn_col).alias("turn"))
     planned = (rows.repartition("key")
                .sortWithinPartitions("key", F.desc_nulls_first("turn"), F.desc("role"), F.desc("text")).drop("turn"))
