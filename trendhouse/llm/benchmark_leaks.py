@@ -7,6 +7,9 @@ in both texts form an alignment; it counts as a leak if it is long enough and
 its slots are consistent: wherever the item repeats a value, the document
 repeats the value that took its place.
 
+A capital that opens a sentence may begin a name or any other word. Windows
+with such words go by both readings.
+
 A window of mostly placeholders would match any text full of numbers or
 names. Such windows of an item join by their actual tokens instead, so that
 verbatim copies are found whatever the item is made of.
@@ -66,7 +69,10 @@ _UNIT_HASHES = np.sort(_hashes_of(UNITS))
 
 
 def template_tokens(texts: Texts):
-    """Words, lower-case hash of each, template hash of each, and whether it is a placeholder."""
+    """Words, lower-case hash of each, template hash of each, whether it is a placeholder, and whether it may be a name.
+
+    Words that may be names open a sentence with a capital; their template hash is that of the word.
+    """
     data = texts.data
     lowered = data.copy()  # A-Z by the byte map, accented Latin-1 capitals (C3 80 to C3 9E) here
     accented = np.flatnonzero((data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] <= 0x9E) & (data[1:] != 0x97)) + 1
@@ -77,7 +83,7 @@ def template_tokens(texts: Texts):
     words = find_words(texts, inside)
     plain = hash_words(Texts(lowered, texts.offsets), words, lower_ascii())
     if not len(plain):
-        return words, plain, plain, np.zeros(0, dtype=bool)
+        return words, plain, plain, np.zeros(0, dtype=bool), np.zeros(0, dtype=bool)
     digits = np.append(0, np.cumsum(_DIGIT[data]))
     number = digits[words.ends] > digits[words.starts]
     place = np.minimum(np.searchsorted(_UNIT_HASHES, plain), len(_UNIT_HASHES) - 1)
@@ -87,9 +93,10 @@ def template_tokens(texts: Texts):
     opens = np.append(True, ends[words.starts[1:]] > ends[words.ends[:-1]])
     opens[words.bounds[:-1][np.diff(words.bounds) > 0]] = True
     second = np.minimum(words.starts + 1, words.ends - 1)
-    name = _UPPER[data[words.starts]] & ~_UPPER[data[second]] & ~opens & ~number & ~unit
+    capital = _UPPER[data[words.starts]] & ~_UPPER[data[second]] & ~number & ~unit
+    name = capital & ~opens
     template = np.where(number, NUMBER, np.where(unit, UNIT, np.where(name, NAME, plain)))
-    return words, plain, template, number | unit | name
+    return words, plain, template, number | unit | name, capital & opens
 
 
 def _template_windows(texts: DataFrame, lengths: list[int], cells: Broadcast | None = None) -> DataFrame:
@@ -102,20 +109,25 @@ def _template_windows(texts: DataFrame, lengths: list[int], cells: Broadcast | N
         for batch in batches:
             for first, end, block in text_blocks(batch["text"]):
                 ids = batch["id"].slice(first, end - first)
-                words, plain, template, slot = template_tokens(block)
-                slots = np.append(0, np.cumsum(slot))
+                words, plain, template, slot, opener = template_tokens(block)
+                # Slots of the two readings: without and with the words that may be names.
+                slot_of = np.stack([slot, slot | opener])
+                slots, openers = np.pad(np.cumsum(slot_of, axis=1), ((0, 0), (1, 0))), np.append(0, np.cumsum(opener))
+                named = np.where(opener, NAME, template)
                 for length in lengths:
                     starts = np.flatnonzero(window_starts(words, length))
-                    hashes = np.append(hash_windows(template, length)[starts], mix(hash_windows(plain, length)[starts] + EXACT))
-                    typed = slots[starts + length] - slots[starts] <= length - min(MIN_PLAIN, length - 1)
-                    if cells is None:
-                        found = np.append(typed, ~typed)
-                    else:
-                        found = np.append(typed, np.ones_like(typed)) & cells.value[hashes >> np.uint64(64 - FILTER_BITS)]
-                    exact = np.repeat([False, True], len(starts))[found]
-                    starts, hashes = np.tile(starts, 2)[found], hashes[found]
+                    hashes = np.concatenate([hash_windows(template, length)[starts], hash_windows(named, length)[starts],
+                                             mix(hash_windows(plain, length)[starts] + EXACT)])
+                    typed = slots[:, starts + length] - slots[:, starts] <= length - min(MIN_PLAIN, length - 1)
+                    found = np.concatenate([typed[0], typed[1] & (openers[starts + length] > openers[starts]),
+                                            ~typed[0] if cells is None else np.ones_like(typed[0])])
+                    if cells is not None:
+                        found &= cells.value[hashes >> np.uint64(64 - FILTER_BITS)]
+                    reading = np.repeat([0, 1, 2], len(starts))[found]
+                    exact = reading == 2
+                    starts, hashes = np.tile(starts, 3)[found], hashes[found]
                     text = np.searchsorted(words.bounds, starts, side="right") - 1
-                    values = [plain[s:s + length][slot[s:s + length]].view(np.int64) for s in starts]
+                    values = [plain[s:s + length][slot_of[r % 2, s:s + length]].view(np.int64) for s, r in zip(starts, reading, strict=True)]
                     yield pa.RecordBatch.from_arrays(
                         [ids.take(pa.array(text)), pa.array(hashes.view(np.int64)), pa.array(np.full(len(starts), length, np.int32)),
                          pa.array((starts - words.bounds[text]).astype(np.int32)),
