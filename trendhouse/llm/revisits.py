@@ -32,7 +32,7 @@ def canonical_url(url: Column | str) -> Column:
     host = F.regexp_replace(F.lower(part(2)), r"^www\d*\.|\.$", "")
     port = F.when(part(3).isin("", "80", "443"), "").otherwise(F.concat(F.lit(":"), part(3)))
     path = F.regexp_replace(part(4), r"/+$", "")
-    parameters = F.array_join(F.array_sort(F.filter(F.split(F.substring(part(5), 2, 1_000_000), "&"), lambda p: p != "")), "&")
+    parameters = F.array_join(F.array_sort(F.filter(F.split(F.regexp_replace(part(5), r"^\?", ""), "&"), lambda p: p != "")), "&")
     return F.concat(host, port, path, F.when(parameters != "", F.concat(F.lit("?"), parameters)).otherwise(""))
 
 
