@@ -68,6 +68,32 @@ def days_to_trend(silver: DataFrame) -> DataFrame:
                     F.datediff("first_trending", published).cast("int").alias("days"))
 
 
+def trending_survival(silver: DataFrame) -> DataFrame:
+    """Per region and week of entry: how many videos trend n days after their entry.
+
+    Only videos whose day n lies within the region's data count as followed,
+    so that the end of the data does not look like videos leaving.
+    """
+    rows = silver.where(F.col("trending_date").isNotNull()).select(*VIDEO_REGION, "trending_date")
+    entry = F.min("trending_date").over(Window.partitionBy(*VIDEO_REGION))
+    # Rows per region, day of entry and day n: few, whatever the number of videos.
+    seen = (rows.withColumn("entry", entry)
+            .groupBy("region", "entry", F.datediff("trending_date", "entry").alias("day_n"))
+            .agg(F.count(F.lit(1)).alias("trending"))
+            .withColumn("cohort_week", C.week_start("entry")))
+    last = seen.groupBy("region").agg(F.max(F.date_add("entry", F.col("day_n"))).alias("last_date"))
+    length = seen.groupBy("region", "cohort_week").agg(F.max("day_n").alias("last_n"))
+    followed = (seen.where("day_n = 0").withColumnRenamed("trending", "entered").drop("day_n")
+                .join(length, ["region", "cohort_week"]).join(last, "region")
+                .withColumn("day_n", F.explode(F.sequence(F.lit(0), "last_n"))))
+    in_data = F.date_add("entry", F.col("day_n")) <= F.col("last_date")
+    return (followed.join(seen.drop("cohort_week"), ["region", "entry", "day_n"], "left")
+            .groupBy("region", "cohort_week", "day_n")
+            .agg(F.coalesce(F.sum("trending"), F.lit(0)).alias("trending"),
+                 F.coalesce(F.sum(F.when(in_data, F.col("entered"))), F.lit(0)).alias("followed"))
+            .withColumn("share", F.col("trending") / F.col("followed")))
+
+
 def view_growth(silver: DataFrame) -> DataFrame:
     """Day-over-day view change; a gap day is not bridged."""
     w = Window.partitionBy(*VIDEO_REGION).orderBy("trending_date")

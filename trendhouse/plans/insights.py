@@ -3,7 +3,7 @@ the conformed observations."""
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,13 +12,18 @@ from trendhouse.operators.components import connected_components
 from trendhouse.operators import approx as AP
 from trendhouse.operators import classify as CL
 from trendhouse.operators import conform as K
+from trendhouse.operators import forecast as FC
 from trendhouse.operators import insights as IN
 from trendhouse.operators import similarity as SM
 from trendhouse.plans import gold as PG
 from trendhouse.plans import reference as PR
 from trendhouse.plans import silver as PS
+from trendhouse.runtime import new_run_folder
 from trendhouse.sources import tables
 
+# First day that the view forecast is made for.
+FORECAST_FROM = date(2024, 3, 1)
+
 
 def trending_streaks(spark: SparkSession, root: str, now: datetime | None = None) -> DataFrame:
     return IN.trending_streaks(PS.silver_rows(spark, root, now))
@@ -32,6 +37,20 @@ def days_to_trend(spark: SparkSession, root: str, now: datetime | None = None) -
     return IN.days_to_trend(PS.silver_rows(spark, root, now))
 
 
+def trending_survival(spark: SparkSession, root: str, now: datetime | None = None) -> DataFrame:
+    return IN.trending_survival(PS.silver_rows(spark, root, now))
+
+
+def forecast_next_day_views(spark: SparkSession, root: str, split: date = FORECAST_FROM,
+                            now: datetime | None = None) -> DataFrame:
+    """Next-day views of every observation from `split` on, learned from the days before.
+
+    The features are written once, for the fit and the forecast."""
+    path = new_run_folder(spark).path("growth_features")
+    FC.growth_features(PS.silver_rows(spark, root, now)).write.parquet(path)
+    return FC.forecast_next_day(spark.read.parquet(path), split)
+
+
 def view_growth(spark: SparkSession, root: str, now: datetime | None = None) -> DataFrame:
     return IN.view_growth(PS.silver_rows(spark, root, now))
 

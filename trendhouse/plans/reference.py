@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendhouse import schemas
+from trendhouse.operators import history as H
 from trendhouse.operators import reference as R
 from trendhouse.runtime import RunFolder, new_run_folder, resolve_now
 from trendhouse.sources import catalog, tables
@@ -126,6 +127,15 @@ def category_title_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return R.title_conflicts(R.flatten_reference(parsed_documents(spark, root), all_leaves=False))
 
 
+def category_history(spark: SparkSession, root: str) -> DataFrame:
+    """From which to which day each region listed a category id under which title."""
+    parsed = parsed_documents(spark, root)
+    numbered = H.snapshots(parsed.where("loadable AND items_state = 'ok'"))
+    entries = R.flatten_reference(parsed, all_leaves=False).where("id IS NOT NULL").select(
+        F.col("_source_file").alias("file_path"), "id", F.col("snippet_title").alias("title"))
+    return H.title_intervals(entries, numbered)
+
+
 def landed_paths(spark: SparkSession, root: str) -> DataFrame:
     """File paths of both raw folders (statistics and category documents)."""
     return (tables.api_responses(spark, root).select("file_path")

@@ -107,8 +107,10 @@ def require_dates(rows: DataFrame) -> None:
 
 def build_silver_table(csv_raw: DataFrame, api_raw: DataFrame, run: RunFolder, now: datetime | None = None,
                        job_name: str = DEFAULT_JOB_NAME, table: str | None = SILVER_TABLE,
-                       partition_by: tuple[str, ...] = ("region",)) -> tuple[str, dict]:
-    """Write, audit and publish Silver; returns (path, observed counts)."""
+                       partition_by: tuple[str, ...] = ("region",), erased: DataFrame | None = None) -> tuple[str, dict]:
+    """Write, audit and publish Silver; returns (path, observed counts).
+
+    Videos whose ids are in `erased` stay out."""
     spark = csv_raw.sparkSession
     now = resolve_now(now)
     require_dates(prepared_observations(csv_raw, api_raw))
@@ -117,6 +119,8 @@ def build_silver_table(csv_raw: DataFrame, api_raw: DataFrame, run: RunFolder, n
     combined = combined.observe(profile, *profile_counts())
     rows = K.with_normalized_region(K.drop_unidentified(combined))
     silver = finish_silver(rows, now, job_name)
+    if erased is not None:
+        silver = silver.join(erased, "video_id", "left_anti").select(silver.columns)
     path = run.path("silver", "clean_statistics")
     catalog.write_partitioned(silver, path, partition_by)
     observed = profile.get
@@ -138,11 +142,14 @@ def read_silver(spark: SparkSession, path: str) -> DataFrame:
 
 
 def build_silver(spark: SparkSession, root: str, now: datetime | None = None,
-                 job_name: str = DEFAULT_JOB_NAME, run: RunFolder | None = None) -> DataFrame:
-    """Strict two-source build: write, gate and register Silver, and return it."""
+                 job_name: str = DEFAULT_JOB_NAME, run: RunFolder | None = None,
+                 erased: DataFrame | None = None) -> DataFrame:
+    """Strict two-source build: write, gate and register Silver, and return it.
+
+    `erased` may name videos to keep out, such as the table silver.removed_videos."""
     run = run or new_run_folder(spark)
     path, _ = build_silver_table(tables.trending_csv(spark, root), tables.api_responses(spark, root),
-                                 run, now, job_name)
+                                 run, now, job_name, erased=erased)
     return read_silver(spark, path)
 
 

@@ -87,6 +87,18 @@ def _folders(written: DataFrame, column: str) -> dict[str, str]:
     return {r["value"]: r["file"].rsplit("/", 1)[0] for r in files.collect()}  # one row per partition
 
 
+def _partition(column: str, value: str) -> str:
+    quoted = value.replace("\\", "\\\\").replace("'", "\\'")
+    return f"PARTITION (`{column}` = '{quoted}')"
+
+
+def drop_partitions(spark: SparkSession, name: str, column: str, values: Sequence[str]) -> None:
+    """Take partitions out of an external table; their files stay."""
+    for value in values:
+        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {_partition(column, value)}")
+    spark.catalog.refreshTable(name)
+
+
 def publish_partitions(spark: SparkSession, name: str, path: str, column: str, catalog_location: str) -> None:
     """Let the table `name` read the partitions written at `path` from there.
 
@@ -105,8 +117,7 @@ def publish_partitions(spark: SparkSession, name: str, path: str, column: str, c
         columns = ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in added)
         spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({columns})")
     for value, folder in _folders(written, column).items():
-        quoted = value.replace("\\", "\\\\").replace("'", "\\'")
-        partition = f"PARTITION (`{column}` = '{quoted}')"
+        partition = _partition(column, value)
         spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partition} LOCATION '{folder}'")
         spark.sql(f"ALTER TABLE {name} {partition} SET LOCATION '{folder}'")
     spark.catalog.refreshTable(name)
