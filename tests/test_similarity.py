@@ -83,6 +83,22 @@ def test_components_match_union_find(spark, monkeypatch):
     assert comp == want
 
 
+def test_tag_components_need_few_pairs(spark, monkeypatch):
+    """Channels that all share tags are linked through a leading one; only a pair apart from it is counted."""
+    monkeypatch.setattr(SM, "LEADERS", 1)
+    rows = [(f"c{i:03d}", t) for i in range(200) for t in ("a", "b", "c", f"own{i}")]
+    rows += [("big", t) for t in "abcdefgh"]
+    rows += [("late1", t) for t in ("d", "x", "y", "z")] + [("late2", t) for t in ("a", "x", "y", "z")]
+    rows += [("alone", "a"), ("apart", "a"), ("apart", "b"), ("apart", "q")]
+    tags = spark.createDataFrame(rows, "channel_title string, tag string")
+    leading = SM.leading_tag_edges(tags)
+    assert leading.count() <= tags.select("channel_title").distinct().count()
+    groups = spark.createDataFrame([(c, "big" if c[0] in "bc" else c) for c in {c for c, _ in rows}], "channel_title string, component string")
+    assert SM.shared_tag_edges(tags, 3, groups).collect() == [("late2", "late1")]
+    got = {r.channel_title: r.component for r in SM.tag_components(tags).collect()}
+    assert got == {c: {"l": "late1", "a": c}.get(c[0], "big") for c, _ in rows}
+
+
 def test_long_chain_is_one_component(spark):
     chain = [(f"n{i:03d}", f"n{i + 1:03d}") for i in range(250)] + [("x", "y"), ("z", "z"), (None, "x")]
     comp = {r.node: r.component for r in connected_components(spark.createDataFrame(chain, "a string, b string")).collect()}

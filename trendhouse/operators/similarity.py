@@ -4,14 +4,17 @@ Near-duplicate titles use MinHash with banding (AND within a band of
 `rows_per_band` hashes, OR across bands) over *distinct* word sets, so
 identical titles are compared once; candidates are then checked with the
 exact Jaccard similarity. Channels are linked by the number of tags that
-they share, counted per pair.
+they share, counted per pair; their components need only the pairs that
+links to a few leading channels leave apart.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendhouse.operators.components import connected_components
+
 
 def title_words(c: Column | str) -> Column:
     """Sorted distinct lower-cased words of a title (split on any white space)."""
@@ -74,24 +77,65 @@ def near_duplicate_titles(titled: DataFrame, min_jaccard: float = 0.8, bands: in
 
 # Channels of one tag that a task pairs with each other; a more common tag is dealt into blocks.
 TAG_BLOCK = 500
+# Channels per tag, those with the most tags, that every channel of the tag is compared with first.
+LEADERS = 4
+
+
+def _linkable_tags(channel_tags: DataFrame, min_shared: int) -> DataFrame:
+    """Distinct tags of the channels that have at least `min_shared`, with that number as `n_tags`."""
+    tags = channel_tags.select("channel_title", "tag").where("channel_title IS NOT NULL AND tag IS NOT NULL").distinct()
+    enough = tags.groupBy("channel_title").agg(F.count("*").alias("n_tags")).where(F.col("n_tags") >= min_shared)
+    return tags.join(enough, "channel_title")
 
 
-def shared_tag_edges(channel_tags: DataFrame, min_shared: int = 3) -> DataFrame:
+def leading_tag_edges(channel_tags: DataFrame, min_shared: int = 3) -> DataFrame:
+    """At most one link (src, dst) per channel: to the channel with the most tags
+    among those leading its tags, if they share at least `min_shared` of these.
+
+    All links are true ones but not all that exist; the work is proportional
+    to the number of tags, however many channels have the same ones.
+    """
+    tags = _linkable_tags(channel_tags, min_shared)
+    order = Window.partitionBy("tag").orderBy(F.desc("n_tags"), "channel_title")
+    leading = (tags.withColumn("place", F.row_number().over(order)).where(F.col("place") <= LEADERS)
+               .select("tag", "n_tags", F.col("channel_title").alias("dst")))
+    shared = (tags.select("tag", F.col("channel_title").alias("src")).join(leading, "tag").where("src != dst")
+              .groupBy("src", "dst", "n_tags").agg(F.count("*").alias("n_shared")).where(F.col("n_shared") >= min_shared))
+    return shared.groupBy("src").agg(F.max(F.struct("n_tags", "dst")).alias("best")).select("src", "best.dst")
+
+
+def shared_tag_edges(channel_tags: DataFrame, min_shared: int = 3, groups: DataFrame | None = None) -> DataFrame:
     """Pairs of channels (src > dst) that share at least `min_shared` distinct tags.
 
-    Channels meet on each tag and their meetings are counted. The channels of
-    a common tag are dealt into blocks and every pair of blocks meets apart,
-    so no task holds all channels of a tag.
+    With `groups` (channel_title, component), only pairs of different groups.
+    On each tag, the channels outside its most common group meet all others,
+    and the meetings of a pair are counted. The former are dealt into blocks
+    that meet the others apart, so no task holds all channels of a tag.
     """
-    tags = channel_tags.select("channel_title", "tag").where("channel_title IS NOT NULL AND tag IS NOT NULL").distinct()
-    enough = tags.groupBy("channel_title").agg(F.count("*").alias("n")).where(F.col("n") >= min_shared).select("channel_title")
-    tags = tags.join(enough, "channel_title", "left_semi")
-    sizes = (tags.groupBy("tag").agg(F.count("*").alias("n")).where("n > 1")
-             .select("tag", F.ceil(F.col("n") / TAG_BLOCK).alias("blocks")))
-    placed = tags.join(sizes, "tag").withColumn("block", F.pmod(F.xxhash64("channel_title"), "blocks"))
-    left = placed.select("tag", "block", F.col("channel_title").alias("src"))
+    tags = _linkable_tags(channel_tags, min_shared).drop("n_tags")
+    tags = tags.withColumn("component", F.col("channel_title")) if groups is None else tags.join(groups, "channel_title")
+    sizes = tags.groupBy("tag", "component").agg(F.count("*").alias("n"))
+    common = (sizes.groupBy("tag").agg(F.max(F.struct("n", "component")).alias("most"), F.sum("n").alias("n"))
+              .where("n > most.n")
+              .select("tag", F.col("most.component").alias("main"), F.ceil((F.col("n") - F.col("most.n")) / TAG_BLOCK).alias("blocks")))
+    placed = tags.join(common, "tag")
+    left = placed.where("component != main").select(
+        "tag", F.pmod(F.xxhash64("channel_title"), "blocks").alias("block"), F.col("channel_title").alias("x"), F.col("component").alias("of_x"))
     right = placed.select("tag", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"),
-                          F.col("channel_title").alias("dst"))
-    return (left.join(right, ["tag", "block"]).where("src > dst")
-            .groupBy("src", "dst").agg(F.count("*").alias("n_shared")).where(F.col("n_shared") >= min_shared)
-            .select("src", "dst"))
+                          F.col("channel_title").alias("y"), F.col("component").alias("of_y"), "main")
+    return (left.join(right, ["tag", "block"]).where("of_x != of_y AND (of_y = main OR x > y)")
+            .groupBy(F.greatest("x", "y").alias("src"), F.least("x", "y").alias("dst")).agg(F.count("*").alias("n_shared"))
+            .where(F.col("n_shared") >= min_shared).select("src", "dst"))
+
+
+def tag_components(channel_tags: DataFrame, min_shared: int = 3) -> DataFrame:
+    """(channel_title, component) of channels linked by at least `min_shared` common tags.
+
+    Links to leading channels join most of a component at once; then only
+    pairs of channels that are still apart have to be counted.
+    """
+    alone = channel_tags.select(F.col("channel_title").alias("src"), F.col("channel_title").alias("dst")).distinct()
+    groups = connected_components(leading_tag_edges(channel_tags, min_shared).unionByName(alone)).withColumnRenamed("node", "channel_title")
+    known = groups.select(F.col("channel_title").alias("src"), F.col("component").alias("dst"))
+    joined = connected_components(shared_tag_edges(channel_tags, min_shared, groups).unionByName(known))
+    return joined.withColumnRenamed("node", "channel_title")

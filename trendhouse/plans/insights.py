@@ -8,7 +8,6 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendhouse.operators.components import connected_components
 from trendhouse.operators import approx as AP
 from trendhouse.operators import classify as CL
 from trendhouse.operators import conform as K
@@ -109,10 +108,9 @@ def channel_tag_components(spark: SparkSession, root: str, min_shared: int = 3)
     """Connected components of channels linked by sharing tags."""
     ct = tag_rows(spark, root).where(F.col("channel_title").isNotNull()).select("channel_title", "tag").distinct()
     ct = ct.checkpoint(eager=True)
-    alone = ct.select(F.col("channel_title").alias("src"), F.col("channel_title").alias("dst")).distinct()
-    comp = connected_components(SM.shared_tag_edges(ct, min_shared).unionByName(alone))
+    comp = SM.tag_components(ct, min_shared)
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    return comp.join(sizes, "component").select(F.col("node").alias("channel_title"), "component", "size")
+    return comp.join(sizes, "component").select("channel_title", "component", "size")
 
 
 def category_from_title(spark: SparkSession, root: str, now: datetime | None = None) -> DataFrame:
