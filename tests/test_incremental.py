@@ -29,3 +29,13 @@ def test_upsert_then_backfill_equal_full_build(spark, small_dir):
     want = full.where(F.col("trending_date").between(F.lit(lo), F.lit(hi))).count()
     assert len(second) == want
     assert INC.read_daily(spark, store).count() == full.count()
+
+
+def test_upsert_stages_one_row_per_key_and_writes_one_file_per_region_day(spark, small_dir):
+    store = INC.DailySilver.in_run(INC.new_run_folder(spark))
+    csv, api = PS.tables.trending_csv(spark, small_dir), PS.tables.api_responses(spark, small_dir)
+    INC.initial_build(spark, csv.union(csv), api, store, INC.resolve_now(None), INC.DEFAULT_JOB_NAME)
+    staged = INC.staged_rows(spark, store)
+    assert staged.count() == staged.select(*schemas.OBSERVATION_KEY).distinct().count()
+    files = spark.read.parquet(store.silver).select("region", "trending_date", F.col("_metadata.file_path").alias("file"))
+    assert files.distinct().count() == files.select("region", "trending_date").distinct().count()

@@ -1,10 +1,10 @@
 """Incremental maintenance of Silver and Gold without a MERGE-capable format.
 
 Silver is kept by day in this mode, partitioned by (region, trending_date).
-Every conformed row, with its source priority and snapshot time, is also
-appended to a staging table partitioned by trending_date (region is a
-column there, so a day is one folder however many regions report). An
-upsert appends the new rows to staging and rebuilds only the (region, day)
+The best conformed row per key of each batch, with its source priority and
+snapshot time, is also appended to a staging table partitioned by trending_date
+(region is a column there, so a day is one folder however many regions report).
+An upsert appends its rows to staging and rebuilds only the (region, day)
 partitions they touch from all staged rows of those partitions; the
 semi-join with the small set of touched keys lets dynamic partition pruning
 skip every other day of staging. Dynamic partition overwrite then replaces exactly
@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from trendhouse import schemas
 from trendhouse.operators import conform as K
+from trendhouse.operators.dedup import dedup_by_priority
 from trendhouse.plans import gold as PG
 from trendhouse.plans import reference as PR
 from trendhouse.plans import silver as PS
@@ -74,21 +75,34 @@ def staged_rows(spark: SparkSession, store: DailySilver) -> DataFrame | None:
         return None
 
 
-def gated_rows(observations: DataFrame, now: datetime, job_name: str, strict: bool = True) -> DataFrame:
-    """Silver rows of `observations`, written to a folder of their own and
-    gated there, so that a refused batch leaves the live table as it was.
-    Without `strict`, failures are only logged (a stream, where a later
-    snapshot may still replace a row with negative views)."""
-    spark = observations.sparkSession
-    path = new_run_folder(spark).path("rebuilt")
-    PS.finish_silver(observations, now, job_name).write.parquet(path)
-    rows = spark.read.parquet(path)
-    counts = PS.audit_silver(rows.select(*schemas.OBSERVATION_KEY, "views"))
+def touched_rows(staged: DataFrame, keys: DataFrame) -> DataFrame:
+    """Staged rows of the (region, day) partitions in `keys`; rows without a region belong together."""
+    same = staged["region"].eqNullSafe(keys["region"]) & (staged["trending_date"] == keys["trending_date"])
+    return staged.join(keys, same, "left_semi")
+
+
+def check_winners(observations: DataFrame, strict: bool = True) -> None:
+    """Gate the best rows of `observations` before anything is written, so that a
+    refused batch leaves the live table as it was.
+
+    Which views win depends on the key, priority, snapshot time and views
+    alone, so the other columns are not read. Without `strict`, failures are
+    only logged (a stream, where a later snapshot may still replace a row with
+    negative views)."""
+    deciding = observations.select(*schemas.OBSERVATION_KEY, "source_priority", "snapshot_at", "views")
+    winners = dedup_by_priority(K.fill_metrics(deciding, ["views"]))
+    counts = PS.audit_silver(winners.select(*schemas.OBSERVATION_KEY, "views"))
     if counts.failures and strict:
         raise PS.SilverGateError("; ".join(counts.failures))
     if counts.failures:
         log.warning("rebuilt partitions: %s", "; ".join(counts.failures))
-    return rows
+
+
+def best_per_day(observations: DataFrame) -> DataFrame:
+    """The best row per key, with the rows of a region and day in one task.
+
+    They are moved once, for the choice and for the partitioned write after it."""
+    return dedup_by_priority(K.fill_metrics(observations).repartition(*PARTITION_KEY))
 
 
 def read_daily(spark: SparkSession, store: DailySilver) -> DataFrame:
@@ -109,11 +123,13 @@ def upsert(spark: SparkSession, batch: DataFrame, store: DailySilver, now: datet
     replaced."""
     PS.require_dates(batch)
     keys = batch.select(*PARTITION_KEY).distinct().checkpoint(eager=True)
-    staged = staged_rows(spark, store)
-    known = batch if staged is None else batch.unionByName(staged.join(keys, PARTITION_KEY, "left_semi"))
-    rows = gated_rows(known, now, job_name, strict)
-    catalog.write_partitioned(batch, store.staging, STAGING_PARTITIONS, mode="append")
-    catalog.overwrite_partitions(rows, store.silver, DAY_PARTITIONS)
+    earlier = staged_rows(spark, store)
+    check_winners(batch if earlier is None else batch.unionByName(touched_rows(earlier, keys)), strict)
+    catalog.write_partitioned(best_per_day(batch), store.staging, STAGING_PARTITIONS, mode="append", rebalance=False)
+    best = staged_rows(spark, store)
+    if earlier is not None:
+        best = best_per_day(touched_rows(best, keys))
+    catalog.overwrite_partitions(PS.stamp_silver(best, now, job_name), store.silver, DAY_PARTITIONS, rebalance=False)
     return keys
 
 
@@ -191,5 +207,6 @@ def backfill_silver_dates(spark: SparkSession, root: str, date_from: date = DEFA
     api = tables.api_responses(spark, root).where(
         F.col("date").between(date_from.isoformat(), date_to.isoformat()))
     rows = PS.prepared_observations(tables.trending_csv(spark, root), api).where(in_range)
-    catalog.overwrite_partitions(gated_rows(rows, now, job_name), store.silver, DAY_PARTITIONS)
+    check_winners(rows)
+    catalog.overwrite_partitions(PS.stamp_silver(best_per_day(rows), now, job_name), store.silver, DAY_PARTITIONS, rebalance=False)
     return read_daily(spark, store).where(in_range)

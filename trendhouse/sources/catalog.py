@@ -19,7 +19,7 @@ log = logging.getLogger(__name__)
 
 def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str] = ("region",),
                       mode: str = "errorifexists", rebalance: bool = True) -> None:
-    """Write Snappy Parquet partitioned by `partition_by`.
+    """Write Zstandard Parquet partitioned by `partition_by`.
 
     The REBALANCE hint on the partition columns lets AQE cluster rows by
     output folder, splitting large folders into advisory-size files and
@@ -30,18 +30,18 @@ def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str] = ("
     if rebalance and partition_by:
         df = df.hint("rebalance", *partition_by)
     (df.write.mode(mode)
-       .option("compression", "snappy")
+       .option("compression", "zstd")
        .partitionBy(*partition_by)
        .parquet(path))
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str] = ("region",)) -> None:
+def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str] = ("region",), rebalance: bool = True) -> None:
     """Replace only the partitions that `df` has rows for; others stay."""
     spark = df.sparkSession
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        write_partitioned(df, path, partition_by, mode="overwrite")
+        write_partitioned(df, path, partition_by, mode="overwrite", rebalance=rebalance)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
