@@ -29,11 +29,11 @@ def removed_videos(csv_raw: DataFrame) -> DataFrame:
     return K.conform_csv(csv_raw).where("video_error_or_removed AND video_id <> ''").select("video_id").distinct()
 
 
-def _replace_regions(table: str, rows: DataFrame, regions: list[str], run: RunFolder) -> DataFrame:
+def _replace_regions(table: str, rows: DataFrame, regions: list[str], run: RunFolder, rebalance: bool = True) -> DataFrame:
     """Let `table` hold `rows` in the given regions; returns the rows as written."""
     spark = rows.sparkSession
     path = run.path("erased", table)
-    catalog.write_partitioned(rows, path)
+    catalog.write_partitioned(rows, path, rebalance=rebalance)
     written = spark.read.schema(rows.schema).parquet(path)
     left = {r["region"] for r in written.select("region").distinct().collect()}  # one row per region
     if left:
@@ -49,7 +49,8 @@ def erase_videos(erased: DataFrame, lookup: DataFrame | None, run: RunFolder, no
     regions = [r["region"] for r in silver.join(erased, "video_id", "left_semi").select("region").distinct().collect()]
     if regions:
         left = catalog.scan_regions(silver, regions).join(erased, "video_id", "left_anti").select(silver.columns)
-        written = _replace_regions(PS.SILVER_TABLE, left, regions, run)
+        # read region by region, so they need not be moved to be written so
+        written = _replace_regions(PS.SILVER_TABLE, left, regions, run, rebalance=False)
         for name, rows in PG.gold_frames(written, lookup, resolve_now(now)).items():
             _replace_regions(PG.GOLD_TABLES[name], rows, regions, run)
     return regions
