@@ -13,3 +13,15 @@ def test_csv_fields_come_back_unchanged(spark, medium_dir):
     back = landing.read_statistics_csv(spark, target).select(columns)
     assert rows.exceptAll(back).count() == 0
     assert back.exceptAll(rows).count() == 0
+
+
+def test_documents_land_in_the_folders_of_sparks_writer(spark, tmp_path):
+    """Without the checksum files of that writer. All values are made up."""
+    names = ["us", "", " É ", "a/b=c%{[^]}\"'#*:?\\\x7f\n"]
+    rows = spark.createDataFrame([(n, None, "é\n") for n in names * 2], "region string, empty string, text string")
+    landing.land_documents(rows, f"{tmp_path}/landed", ["region"], ignoreNullFields="false")
+    landing.land_documents(rows, f"{tmp_path}/landed", ["region"], ignoreNullFields="false")
+    rows.write.partitionBy("region").json(f"{tmp_path}/written")
+    files = [f for f in tmp_path.joinpath("landed").rglob("*") if f.is_file()]
+    assert {f.read_text() for f in files} == {'{"empty":null,"text":"é\\n"}\n'}
+    assert sorted(f.parent.name for f in files) == sorted([f.name for f in tmp_path.joinpath("written").glob("region=*")] * 4)

@@ -1,9 +1,8 @@
 """Landing raw payloads in the Bronze folders, and reading them back.
 
 Statistics envelopes land as one JSON document per file under
-``region=/date=/hour=/``: the writer caps files at one record, and Spark's
-part-file names carry the write job's unique id, so a later landing in the
-same hour never replaces an earlier file. Historical CSV rows land under
+``region=/date=/hour=/``. File names carry the unique id of their landing, so a
+later landing in the same hour never replaces an earlier file. Historical CSV rows land under
 ``region=/source_file=/`` with a header and RFC 4180 quoting, which keeps
 multi-line fields intact.
 
@@ -14,7 +13,14 @@ partition values from the paths.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import os
+import re
+import uuid
+from collections.abc import Iterable
+from urllib.request import url2pathname
+
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,21 +30,54 @@ from trendhouse.functions import columns as C
 LANDING_PARTITIONS = ["region", "date", "hour"]
 
 
-def _land(documents: DataFrame, root: str, partitions: list[str], **options: str) -> None:
-    """Append each row as a JSON document in a file of its own; nothing is overwritten."""
-    documents.write.mode("append").options(maxRecordsPerFile="1", **options).partitionBy(*partitions).json(root)
+def _mounted_folder(spark: SparkSession, root: str) -> str | None:
+    """The plain path of `root` if it lies on a disk that every machine mounts, not in another store."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    uri = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toUri()
+    return url2pathname(uri.getRawPath()) if uri.getScheme() == "file" else None
+
+
+def land_documents(documents: DataFrame, root: str, partitions: list[str], **options: str) -> None:
+    """Append each row as a JSON document in a file of its own; nothing is overwritten.
+
+    On a mounted disk, Spark's writer starts two processes per file to set
+    permissions, which takes longer than all else. There the tasks create the
+    files themselves. A task that runs again writes the same files again.
+    """
+    folder, landing = _mounted_folder(documents.sparkSession, root), uuid.uuid4()
+    if folder is None:
+        documents.write.mode("append").options(maxRecordsPerFile="1", **options).partitionBy(*partitions).json(root)
+        return
+
+    def escaped(value: str) -> str:  # as Spark's writers name folders
+        return re.sub(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""", lambda c: f"%{ord(c[0]):02X}", value) or "__HIVE_DEFAULT_PARTITION__"
+
+    def write(rows: Iterable[Row]) -> None:
+        task = TaskContext.get().partitionId()
+        for n, row in enumerate(rows):
+            target = "/".join([folder, *(f"{key}={escaped(row[key] or '')}" for key in partitions)])
+            name = f"part-{task:05d}-{landing}-{n:06d}.json"
+            os.makedirs(target, exist_ok=True)
+            with open(f"{target}/.{name}", "wb") as file:
+                file.write(row["document"] + b"\n")
+            os.replace(f"{target}/.{name}", f"{target}/{name}")  # readers see whole documents only
+
+    os.makedirs(folder, exist_ok=True)
+    fields = [c for c in documents.columns if c not in partitions]
+    text = F.to_json(F.struct(*[F.col(f"`{c}`") for c in fields]), options)
+    documents.select(*partitions, text.cast("binary").alias("document")).foreachPartition(write)
 
 
 def land_responses(envelopes: DataFrame, root: str) -> None:
     """Append envelopes (items, _pipeline_metadata, region, date, hour) as
     one JSON document per file; nothing is overwritten."""
-    _land(envelopes.select("items", "_pipeline_metadata", *LANDING_PARTITIONS), root, LANDING_PARTITIONS, ignoreNullFields="false")
+    land_documents(envelopes.select("items", "_pipeline_metadata", *LANDING_PARTITIONS), root, LANDING_PARTITIONS, ignoreNullFields="false")
 
 
 def land_categories(documents: DataFrame, root: str) -> None:
     """Append category documents by region and date; columns hold their fields
     as VARIANT, so that a field is missing, null or anything else as fetched."""
-    _land(documents, root, LANDING_PARTITIONS[:2])
+    land_documents(documents, root, LANDING_PARTITIONS[:2])
 
 
 def read_responses(spark: SparkSession, root: str) -> DataFrame:
