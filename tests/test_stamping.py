@@ -4,7 +4,7 @@ import json
 
 from tests.builders import api_table, envelope, item
 from trendhouse.plans.landing import stamp_fetched_responses
-from trendhouse.runtime import new_run_folder
+from trendhouse.runtime import RunFolder
 from trendhouse.sources import landing
 
 
@@ -21,7 +21,7 @@ def _raw(spark, root):
 
 def test_stamps_and_lands(spark, tmp_path):
     _raw(spark, tmp_path)
-    run = new_run_folder(spark)
+    run = RunFolder(f"{tmp_path}/runs")
     rows = sorted(stamp_fetched_responses(spark, str(tmp_path), "feed", run).drop("ingestion_timestamp").collect())
     us = ("trending", "us", "20240106_013000", 1, "feed", "raw_statistics/region=us/date=2024-01-06/hour=01")
     assert [tuple(r) for r in rows] == [
@@ -35,3 +35,5 @@ def test_stamps_and_lands(spark, tmp_path):
     assert json.loads(document["content"]) == {
         "kind": "k", "etag": None, "items": [{"id": "1", "title": "Café", "a.b": 1.0}],
         "_pipeline_metadata": {"ingestion_id": "20240105_060001", "region": "fr", "ingestion_timestamp": "2024-01-05T06:00:01.500000+00:00", "source": "feed"}}
+    files = [f.name for f in tmp_path.joinpath("runs").rglob("bronze/**/*") if f.is_file()]
+    assert len(files) == 4 and all(name.endswith(".json") for name in files)  # nothing but the documents
