@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
+from tests.builders import api_table, csv_row, csv_table, envelope, item
 from trendhouse import schemas
 from trendhouse.plans import incremental as INC
 from trendhouse.plans import silver as PS
@@ -39,3 +40,17 @@ def test_upsert_stages_one_row_per_key_and_writes_one_file_per_region_day(spark,
     assert staged.count() == staged.select(*schemas.OBSERVATION_KEY).distinct().count()
     files = spark.read.parquet(store.silver).select("region", "trending_date", F.col("_metadata.file_path").alias("file"))
     assert files.distinct().count() == files.select("region", "trending_date").distinct().count()
+
+
+def test_backfill_of_its_own_table_stages_nothing(spark, tmp_path, monkeypatch):
+    """A table given by its run is staged, as upserts may follow. All rows are made up."""
+    csv_table(spark, [csv_row("a", "24.11.01", "X", "10", "5", "1", "0", "0", "US"), csv_row("b", "24.01.02", "X", "10", "7", "1", "0", "0", "us")]).write.parquet(f"{tmp_path}/trending_csv.parquet")
+    api_table(spark, [envelope("us", "2024-01-11", "06", [item("a", "X", "10", "9", "1", "0")])]).write.parquet(f"{tmp_path}/api_responses.parquet")
+    own, given = INC.new_run_folder(spark), INC.new_run_folder(spark)
+    monkeypatch.setattr(INC, "new_run_folder", lambda _: own)
+    for run, staged in ((None, None), (given, 2)):
+        store = INC.DailySilver.in_run(run or own)
+        assert [(r.video_id, r.views) for r in INC.backfill_silver_dates(spark, str(tmp_path), run=run).collect()] == [("a", 9)]
+        assert INC.read_daily(spark, store).count() == 2
+        rows = INC.staged_rows(spark, store)
+        assert (rows and rows.where("source_priority = 2 or video_id = 'b'").count()) == staged

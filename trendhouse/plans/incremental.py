@@ -101,8 +101,16 @@ def check_winners(observations: DataFrame, strict: bool = True) -> None:
 def best_per_day(observations: DataFrame) -> DataFrame:
     """The best row per key, with the rows of a region and day in one task.
 
-    They are moved once, for the choice and for the partitioned write after it."""
-    return dedup_by_priority(K.fill_metrics(observations).repartition(*PARTITION_KEY))
+    They are moved once, for the choice and for the partitioned write after it.
+    The choice sorts them by day first, as the write of staged rows needs them."""
+    return dedup_by_priority(K.fill_metrics(observations).repartition(*PARTITION_KEY), ["trending_date", "region", "video_id"])
+
+
+def replace_days(rows: DataFrame, store: DailySilver, now: datetime, job_name: str) -> None:
+    """Write the best of `rows`, which must be all rows of their days, over these days of the
+    table if they pass the gate. Nothing is staged."""
+    check_winners(rows)
+    catalog.overwrite_partitions(PS.stamp_silver(best_per_day(rows), now, job_name), store.silver, DAY_PARTITIONS, rebalance=False)
 
 
 def read_daily(spark: SparkSession, store: DailySilver) -> DataFrame:
@@ -199,14 +207,17 @@ def backfill_silver_dates(spark: SparkSession, root: str, date_from: date = DEFA
     the current table is first built in this run's folder. Returns the
     rewritten rows; rerunning gives the same rows and no duplicates."""
     now = resolve_now(now)
-    if store is None:
-        run = run or new_run_folder(spark)
+    csv, api = tables.trending_csv(spark, root), tables.api_responses(spark, root)
+    if store is None and run is None:
+        # Nobody else knows this table, so no upsert will need staged rows.
+        store = DailySilver.in_run(new_run_folder(spark))
+        current = PS.prepared_observations(csv, api)
+        PS.require_dates(current)
+        replace_days(current, store, now, job_name)
+    elif store is None:
         store = DailySilver.in_run(run)
-        initial_build(spark, tables.trending_csv(spark, root), tables.api_responses(spark, root), store, now, job_name)
+        initial_build(spark, csv, api, store, now, job_name)
     in_range = F.col("trending_date").between(F.lit(date_from), F.lit(date_to))
-    api = tables.api_responses(spark, root).where(
-        F.col("date").between(date_from.isoformat(), date_to.isoformat()))
-    rows = PS.prepared_observations(tables.trending_csv(spark, root), api).where(in_range)
-    check_winners(rows)
-    catalog.overwrite_partitions(PS.stamp_silver(best_per_day(rows), now, job_name), store.silver, DAY_PARTITIONS, rebalance=False)
+    api = api.where(F.col("date").between(date_from.isoformat(), date_to.isoformat()))
+    replace_days(PS.prepared_observations(csv, api).where(in_range), store, now, job_name)
     return read_daily(spark, store).where(in_range)
