@@ -54,3 +54,17 @@ def test_backfill_of_its_own_table_stages_nothing(spark, tmp_path, monkeypatch):
         assert INC.read_daily(spark, store).count() == 2
         rows = INC.staged_rows(spark, store)
         assert (rows and rows.where("source_priority = 2 or video_id = 'b'").count()) == staged
+
+
+def test_staged_rows_stay_where_they_are_when_matched_with_touched_days(spark):
+    """However large the batch is that the days come from. All rows are made up."""
+    staged = spark.createDataFrame([("a", "us", date(2024, 1, 1)), ("b", None, date(2024, 1, 1)), ("c", "us", date(2024, 1, 2))], "video_id string, region string, trending_date date")
+    keys = staged.where("video_id != 'c'").select("region", "trending_date").distinct()
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        touched = INC.touched_rows(staged, keys)
+        assert "SortMergeJoin" not in touched._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.video_id for r in touched.collect()) == ["a", "b"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)

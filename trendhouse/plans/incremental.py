@@ -5,10 +5,10 @@ The best conformed row per key of each batch, with its source priority and
 snapshot time, is also appended to a staging table partitioned by trending_date
 (region is a column there, so a day is one folder however many regions report).
 An upsert appends its rows to staging and rebuilds only the (region, day)
-partitions they touch from all staged rows of those partitions; the
-semi-join with the small set of touched keys lets dynamic partition pruning
-skip every other day of staging. Dynamic partition overwrite then replaces exactly
-those partitions of Silver. Because the best row per key does not depend on
+partitions they touch from all staged rows of those partitions. Every task gets
+the small set of touched keys, so that other days of staging are skipped and no
+row moves to be compared with them. Dynamic partition
+overwrite then replaces exactly the touched partitions of Silver. Because the best row per key does not depend on
 arrival order, the result equals a full rebuild, and late data is never
 dropped.
 
@@ -41,6 +41,8 @@ log = logging.getLogger(__name__)
 DAY_PARTITIONS = ("region", "trending_date")
 PARTITION_KEY = list(DAY_PARTITIONS)
 STAGING_PARTITIONS = ("trending_date",)
+# They tell which row of a key has the winning views.
+DECIDING_COLUMNS = (*schemas.OBSERVATION_KEY, "source_priority", "snapshot_at", "views")
 
 # Defaults used when a caller does not name the split or the backfill range.
 DEFAULT_CUTOFF = date(2024, 2, 1)
@@ -76,9 +78,12 @@ def staged_rows(spark: SparkSession, store: DailySilver) -> DataFrame | None:
 
 
 def touched_rows(staged: DataFrame, keys: DataFrame) -> DataFrame:
-    """Staged rows of the (region, day) partitions in `keys`; rows without a region belong together."""
+    """Staged rows of the (region, day) partitions in `keys`; rows without a region belong together.
+
+    The keys number regions times days, however many rows there are, so they
+    are sent to the rows. The planner would judge them by the size of their batch."""
     same = staged["region"].eqNullSafe(keys["region"]) & (staged["trending_date"] == keys["trending_date"])
-    return staged.join(keys, same, "left_semi")
+    return staged.join(F.broadcast(keys), same, "left_semi")
 
 
 def check_winners(observations: DataFrame, strict: bool = True) -> None:
@@ -89,8 +94,7 @@ def check_winners(observations: DataFrame, strict: bool = True) -> None:
     alone, so the other columns are not read. Without `strict`, failures are
     only logged (a stream, where a later snapshot may still replace a row with
     negative views)."""
-    deciding = observations.select(*schemas.OBSERVATION_KEY, "source_priority", "snapshot_at", "views")
-    winners = dedup_by_priority(K.fill_metrics(deciding, ["views"]))
+    winners = dedup_by_priority(K.fill_metrics(observations.select(*DECIDING_COLUMNS), ["views"]))
     counts = PS.audit_silver(winners.select(*schemas.OBSERVATION_KEY, "views"))
     if counts.failures and strict:
         raise PS.SilverGateError("; ".join(counts.failures))
@@ -129,10 +133,14 @@ def upsert(spark: SparkSession, batch: DataFrame, store: DailySilver, now: datet
     Those partitions are computed from the batch and all rows staged for
     them. Only when they pass the gate is the batch staged and are they
     replaced."""
-    PS.require_dates(batch)
-    keys = batch.select(*PARTITION_KEY).distinct().checkpoint(eager=True)
-    earlier = staged_rows(spark, store)
-    check_winners(batch if earlier is None else batch.unionByName(touched_rows(earlier, keys)), strict)
+    deciding = batch.select(*DECIDING_COLUMNS).persist()
+    try:
+        PS.require_dates(deciding)
+        keys = deciding.select(*PARTITION_KEY).distinct().checkpoint(eager=True)
+        earlier = staged_rows(spark, store)
+        check_winners(deciding if earlier is None else deciding.unionByName(touched_rows(earlier.select(*DECIDING_COLUMNS), keys)), strict)
+    finally:
+        deciding.unpersist()
     catalog.write_partitioned(best_per_day(batch), store.staging, STAGING_PARTITIONS, mode="append", rebalance=False)
     best = staged_rows(spark, store)
     if earlier is not None:
