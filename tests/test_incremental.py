@@ -68,3 +68,16 @@ def test_staged_rows_stay_where_they_are_when_matched_with_touched_days(spark):
         assert sorted(r.video_id for r in touched.collect()) == ["a", "b"]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+
+
+def test_days_without_earlier_rows_are_not_compared_again(spark, monkeypatch):
+    """All rows are made up."""
+    store = INC.DailySilver.in_run(INC.new_run_folder(spark))
+    for day, views in (("2024-01-01", "1"), ("2024-01-02", "2")):
+        polls = [envelope("us", "2024-01-01", "06", [item("a", "X", "10", views, "1", "0")]), envelope("us", day, "12", [item("b", "X", "10", views, "1", "0")])]
+        compared, best_per_day = [], INC.best_per_day
+        monkeypatch.setattr(INC, "best_per_day", lambda rows: compared.append({r.trending_date.day for r in rows.collect()}) or best_per_day(rows))
+        INC.upsert(spark, INC.api_rows(api_table(spark, polls)), store, INC.resolve_now(None), "test")
+        monkeypatch.undo()
+    assert compared == [{1, 2}, {1}]
+    assert sorted((r.video_id, r.trending_date.day, r.views) for r in INC.read_daily(spark, store).collect()) == [("a", 1, 2), ("b", 1, 1), ("b", 2, 2)]

@@ -7,7 +7,8 @@ snapshot time, is also appended to a staging table partitioned by trending_date
 An upsert appends its rows to staging and rebuilds only the (region, day)
 partitions they touch from all staged rows of those partitions. Every task gets
 the small set of touched keys, so that other days of staging are skipped and no
-row moves to be compared with them. Dynamic partition
+row moves to be compared with them. Partitions without earlier rows, as most are
+when days arrive in order, are copied from staging as they are. Dynamic partition
 overwrite then replaces exactly the touched partitions of Silver. Because the best row per key does not depend on
 arrival order, the result equals a full rebuild, and late data is never
 dropped.
@@ -77,13 +78,13 @@ def staged_rows(spark: SparkSession, store: DailySilver) -> DataFrame | None:
         return None
 
 
-def touched_rows(staged: DataFrame, keys: DataFrame) -> DataFrame:
+def touched_rows(staged: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
     """Staged rows of the (region, day) partitions in `keys`; rows without a region belong together.
 
     The keys number regions times days, however many rows there are, so they
     are sent to the rows. The planner would judge them by the size of their batch."""
     same = staged["region"].eqNullSafe(keys["region"]) & (staged["trending_date"] == keys["trending_date"])
-    return staged.join(F.broadcast(keys), same, "left_semi")
+    return staged.join(F.broadcast(keys), same, how)
 
 
 def check_winners(observations: DataFrame, strict: bool = True) -> None:
@@ -144,7 +145,8 @@ def upsert(spark: SparkSession, batch: DataFrame, store: DailySilver, now: datet
     catalog.write_partitioned(best_per_day(batch), store.staging, STAGING_PARTITIONS, mode="append", rebalance=False)
     best = staged_rows(spark, store)
     if earlier is not None:
-        best = best_per_day(touched_rows(best, keys))
+        known = touched_rows(earlier.select(*PARTITION_KEY), keys).distinct().checkpoint(eager=True)
+        best = touched_rows(best, touched_rows(keys, known, "left_anti")).unionByName(best_per_day(touched_rows(best, known)))
     catalog.overwrite_partitions(PS.stamp_silver(best, now, job_name), store.silver, DAY_PARTITIONS, rebalance=False)
     return keys
 
@@ -197,7 +199,7 @@ def refresh_gold_regions(spark: SparkSession, root: str, cutoff: date = DEFAULT_
     paths = PG.write_gold(PG.gold_frames(read_daily(spark, store), lookup, now), run, register=False)
     keys = upsert(spark, api_rows(new_api), store, now, DEFAULT_JOB_NAME)
     regions = keys.select("region").distinct().checkpoint(eager=True)
-    changed = read_daily(spark, store).join(regions, "region", "left_semi")
+    changed = read_daily(spark, store).join(F.broadcast(regions), "region", "left_semi")
     for name, df in PG.gold_frames(changed, lookup, now).items():
         catalog.overwrite_partitions(df, paths[name], ("region",))
     summary = gold_region_summary(spark, paths)
