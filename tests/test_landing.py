@@ -25,3 +25,14 @@ def test_documents_land_in_the_folders_of_sparks_writer(spark, tmp_path):
     files = [f for f in tmp_path.joinpath("landed").rglob("*") if f.is_file()]
     assert {f.read_text() for f in files} == {'{"empty":null,"text":"é\\n"}\n'}
     assert sorted(f.parent.name for f in files) == sorted([f.name for f in tmp_path.joinpath("written").glob("region=*")] * 4)
+
+
+def test_many_small_documents_are_read_by_few_tasks(spark, tmp_path):
+    """All values are made up."""
+    landing.land_documents(spark.range(400).selectExpr("'us' region", "id"), str(tmp_path), ["region"])
+    usual = spark.conf.get("spark.sql.files.openCostInBytes")
+    with landing.small_files(spark):
+        documents = spark.read.schema("id long").json(str(tmp_path))
+        assert documents.rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism
+        assert documents.distinct().count() == 400
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == usual

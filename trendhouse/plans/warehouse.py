@@ -37,7 +37,8 @@ def build_warehouse(spark: SparkSession, root: str, now: datetime | None = None,
     run = run or new_run_folder(spark)
     built: dict[str, DataFrame] = {}
     try:
-        path, _ = PS.build_silver_table(*landing.scan_statistics(spark, f"{root}/{STATISTICS_FOLDER}"), run, now, job_name)
+        with landing.small_files(spark):
+            path, _ = PS.build_silver_table(*landing.scan_statistics(spark, f"{root}/{STATISTICS_FOLDER}"), run, now, job_name)
         silver = built[PQ.STATISTICS] = PS.read_silver(spark, path)
     except PS.SilverGateError as refused:
         log.error("no statistics published: %s", refused)

@@ -16,7 +16,8 @@ from __future__ import annotations
 import os
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from urllib.request import url2pathname
 
 from pyspark import TaskContext
@@ -130,6 +131,22 @@ def _folder_value(path: Column, key: str) -> Column:
     return F.url_decode(F.replace(C.path_segment_value(path, key), F.lit("+"), F.lit("%2B")))
 
 
+@contextmanager
+def small_files(spark: SparkSession) -> Iterator[None]:
+    """Jobs that run inside read some hundred small files per task.
+
+    By default, opening a file counts as much as reading 4 MB, so that 32
+    documents fill a task however small they are. A year of polls then makes so
+    many tasks that starting them and moving their rows takes longer than reading."""
+    name = "spark.sql.files.openCostInBytes"
+    previous = spark.conf.get(name)
+    spark.conf.set(name, str(256 * 1024))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, previous)
+
+
 def scan_statistics(spark: SparkSession, root: str) -> list[DataFrame]:
     """The CSV exports and the API documents at any depth below `root`.
 
