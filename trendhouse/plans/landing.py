@@ -65,8 +65,8 @@ def stamp_fetched_responses(spark: SparkSession, root: str, source: str = "trend
     landed = []
     for kind, responses in _fetched(spark, root).items():
         good, rejected = I.split_unstampable(responses)
-        rejected.write.parquet(run.path("rejected", kind))
-        refused = spark.read.parquet(run.path("rejected", kind)).count()
+        refused = rejected.select("region").count()  # reads no bodies
+        (rejected if refused else rejected.limit(0)).write.parquet(run.path("rejected", kind))
         if refused:
             log.warning("%d %s responses rejected; see %s", refused, kind, run.path("rejected", kind))
         stamped = I.stamp_envelopes(good, F.col("fetched_at"), source)

@@ -54,11 +54,13 @@ def land_documents(documents: DataFrame, root: str, partitions: list[str], **opt
         return re.sub(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""", lambda c: f"%{ord(c[0]):02X}", value) or "__HIVE_DEFAULT_PARTITION__"
 
     def write(rows: Iterable[Row]) -> None:
-        task = TaskContext.get().partitionId()
+        task, made = TaskContext.get().partitionId(), set()
         for n, row in enumerate(rows):
             target = "/".join([folder, *(f"{key}={escaped(row[key] or '')}" for key in partitions)])
             name = f"part-{task:05d}-{landing}-{n:06d}.json"
-            os.makedirs(target, exist_ok=True)
+            if target not in made:
+                os.makedirs(target, exist_ok=True)
+                made.add(target)
             with open(f"{target}/.{name}", "wb") as file:
                 file.write(row["document"] + b"\n")
             os.replace(f"{target}/.{name}", f"{target}/{name}")  # readers see whole documents only
